@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # The decoder below runs on executors; ship its code with the UDF so workers
@@ -58,8 +59,13 @@ def _varint_hex(value: Column) -> Column:
     parts = []
     for i in range(10):
         rest = F.shiftrightunsigned(value, 7 * i)
-        more = F.shiftrightunsigned(value, 7 * (i + 1)) != 0
-        byte = rest.bitwiseAND(F.lit(0x7F)).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
+        low = rest.bitwiseAND(F.lit(0x7F))
+        if i < 9:
+            # shifts wrap at 64 bits on the JVM, so the tenth byte never continues
+            more = F.shiftrightunsigned(value, 7 * (i + 1)) != 0
+            byte = low.bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
+        else:
+            byte = low
         digits = F.lpad(F.hex(byte), 2, "0")
         parts.append(digits if i == 0 else F.when(rest != 0, digits).otherwise(F.lit("")))
     return F.concat(*parts)
@@ -218,10 +224,14 @@ def read_record(buf: bytes | None):
     return rid, code, ts
 
 
-RECORD_FIELDS = "id string, type_code int, timestamp bigint"
+RECORD_TYPE = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("type_code", T.IntegerType()),
+    T.StructField("timestamp", T.LongType()),
+])
 
 
-@pandas_udf(RECORD_FIELDS)
+@pandas_udf(RECORD_TYPE)
 def _decode_batch(payloads: pd.Series) -> pd.DataFrame:
     ids, codes, stamps = [], [], []
     for buf in payloads:
