@@ -102,8 +102,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder (empty when it does not exist), in one listing."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 __all__ = [
     "MESSAGES", "ARCHIVE_LINES", "BACKFILL", "LIVE_ORDERS", "TYPE_REPORTS",
     "table_path", "read_table", "require_text", "table_exists", "require_table",
-    "append_to_table", "work_dir", "scratch_path", "cut_lineage", "path_exists",
+    "append_to_table", "work_dir", "scratch_path", "cut_lineage", "path_exists", "list_names",
 ]
