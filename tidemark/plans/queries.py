@@ -23,7 +23,7 @@ from tidemark.operators import reports as rep
 from tidemark.plans.jobs import archive_lines_of, strict_archive_types
 from tidemark.sources.messages import messages_of
 from tidemark.sources.tables import (
-    ARCHIVE_LINES, BACKFILL, LIVE_ORDERS, MESSAGES, TYPE_REPORTS, read_table,
+    ARCHIVE_LINES, BACKFILL, LIVE_ORDERS, MESSAGES, TYPE_REPORTS, cut_lineage, read_table,
 )
 
 UTC = dt.timezone.utc
@@ -47,6 +47,14 @@ def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panes.classify(_valid(spark, tables_dir))
 
 
+def _classified_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classified rows written once to the checkpoint folder, for plans that read them in
+    several branches: the payloads are decoded once instead of once per branch."""
+    cols = ["message_id", "publish_time", "ordering_key", "id", "type", "type_code", "timestamp",
+            "event_ms", "event_time", "batch_ms", "window_ms", "W", "status"]
+    return cut_lineage(_classified(spark, tables_dir).select(*cols))
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, ARCHIVE_LINES)
 
@@ -190,13 +198,13 @@ def store_mix_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- windows, lateness and panes -------------------------------------------
 
 def lateness_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _classified(spark, tables_dir).select(
+    return _classified_once(spark, tables_dir).select(
         "message_id", "event_time", millis_to_timestamp(F.col("window_ms")).alias("window_start"),
         "status")
 
 
 def late_arrival_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _classified(spark, tables_dir).groupBy("ordering_key").agg(
+    return _classified_once(spark, tables_dir).groupBy("ordering_key").agg(
         F.count(F.when(F.col("status") == panes.TIMELY, 1)).alias("timely"),
         F.count(F.when(F.col("status") == panes.LATE, 1)).alias("late"),
         F.count(F.when(F.col("status") == panes.DROPPED, 1)).alias("dropped"))
@@ -204,37 +212,37 @@ def late_arrival_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dropped_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows that arrive after their window's allowed lateness."""
-    return _classified(spark, tables_dir).where(F.col("status") == panes.DROPPED).select(
+    return _classified_once(spark, tables_dir).where(F.col("status") == panes.DROPPED).select(
         "message_id", "event_time", "publish_time",
         millis_to_timestamp(F.col("window_ms")).alias("window_start"))
 
 
 def windowed_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted rows per hourly window and type."""
-    return (_classified(spark, tables_dir).where(F.col("status") != panes.DROPPED)
+    return (_classified_once(spark, tables_dir).where(F.col("status") != panes.DROPPED)
             .groupBy(millis_to_timestamp(F.col("window_ms")).alias("window_start"), "type")
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
 def pane_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return panes.pane_summary(_classified(spark, tables_dir))
+    return panes.pane_summary(_classified_once(spark, tables_dir))
 
 
 def late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return panes.late_corrections(_classified(spark, tables_dir))
+    return panes.late_corrections(_classified_once(spark, tables_dir))
 
 
 def window_close_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return panes.window_close_latency(_classified(spark, tables_dir))
+    return panes.window_close_latency(_classified_once(spark, tables_dir))
 
 
 def hourly_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The accumulating pane archive of the log: one row per line per pane."""
-    return panes.accumulated_archive(_classified(spark, tables_dir))
+    return panes.accumulated_archive(_classified_once(spark, tables_dir))
 
 
 def hourly_archive_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return panes.archive_once(_classified(spark, tables_dir))
+    return panes.archive_once(_classified_once(spark, tables_dir))
 
 
 def stream_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
