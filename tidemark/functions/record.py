@@ -21,7 +21,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -251,6 +251,21 @@ def _decode_batch(payloads: pd.Series) -> pd.DataFrame:
     })
 
 
+def spread_for_decoding(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores before the Python decoder when it has fewer splits.
+
+    A large input already yields many more scan partitions than cores and is
+    left as it is; a small file read as one split would otherwise decode in a
+    single task.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def decode_record(payload: Column) -> Column:
     """Struct (id, type_code, timestamp) of record bytes; all fields null when undecodable.
 

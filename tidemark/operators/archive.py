@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.record import base64_is_valid, base64_payload, decode_record, type_name
+from tidemark.functions.record import (
+    base64_is_valid, base64_payload, decode_record, spread_for_decoding, type_name,
+)
 from tidemark.functions.times import HOUR_MS, iso_millis, millis_to_timestamp, rfc3339_millis
 
 _WINDOW_TEXT = r"orders-(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z)-(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z)"
@@ -83,7 +85,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     the all-default record (an ORDER with id '' and time 0).
     """
     payload = base64_payload(F.col("value"))
-    out = (lines.withColumn("_b64_ok", base64_is_valid(F.col("value")))
+    out = (spread_for_decoding(lines).withColumn("_b64_ok", base64_is_valid(F.col("value")))
            .withColumn("_rec", decode_record(payload)))
     code = F.col("_rec.type_code")
     cls = (F.when(F.col("value") == "", F.lit(BLANK))

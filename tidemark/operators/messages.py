@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.record import decode_record, to_base64_line, type_name
+from tidemark.functions.record import decode_record, spread_for_decoding, to_base64_line, type_name
 from tidemark.functions.times import (
     EPOCH_DIGITS, MINUTE_MS, attribute_millis, floor_ms, millis_to_timestamp, rfc3339_millis,
     timestamp_to_millis, utc_date,
@@ -42,7 +42,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     rec = decode_record(F.col("data"))
     attr = timestamp_attribute(F.col("attributes"))
     has_key = F.map_contains_key("attributes", F.lit("timestamp"))
-    out = messages.withColumn("_rec", rec).withColumn("_attr", attr)
+    out = spread_for_decoding(messages).withColumn("_rec", rec).withColumn("_attr", attr)
     event_ms = attribute_millis(F.col("_attr"))
     reason = (F.when(F.col("_rec.type_code").isNull(), F.lit(BAD_PAYLOAD))
               .when(~has_key, F.lit(NO_TIMESTAMP))
@@ -66,7 +66,7 @@ def valid_events(messages: DataFrame) -> DataFrame:
 
 def decodable_events(messages: DataFrame) -> DataFrame:
     """Log rows whose bytes decode, whatever their timestamp attribute."""
-    return (messages
+    return (spread_for_decoding(messages)
             .withColumn("_rec", decode_record(F.col("data")))
             .where(F.col("_rec.type_code").isNotNull())
             .select(*messages.columns,
