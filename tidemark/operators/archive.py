@@ -182,3 +182,28 @@ def sample_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 0) -> Dat
     h = F.xxhash64(F.lit(seed), F.col("file_name"), F.col("line_number"))
     u = (F.pmod(h, F.lit(1 << 53)).cast("double")) / float(1 << 53)
     return lines.where(u < fraction)
+
+
+def accumulation_gaps(lines: DataFrame) -> DataFrame:
+    """Lines of a pane that the next pane of its folder and window does not repeat.
+
+    Panes accumulate, so each pane should hold every line of the one before it.
+    Lines are compared as a multiset of values per file; one row per pair of
+    consecutive panes with a shortfall: folder, window_start, pane_index,
+    next_pane, missing_lines.
+    """
+    files = archive_files(lines).select("file_name", "folder", "window_ms", "pane_index")
+    order = Window.partitionBy("folder", "window_ms").orderBy("pane_index", "file_name")
+    pairs = (files.withColumn("next_file", F.lead("file_name").over(order))
+             .withColumn("next_pane", F.lead("pane_index").over(order))
+             .where(F.col("next_file").isNotNull()))
+    counts = lines.groupBy("file_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    here = counts.join(pairs, "file_name")
+    there = counts.select(F.col("file_name").alias("next_file"), "value", F.col("n").alias("next_n"))
+    short = (here.join(there, ["next_file", "value"], "left")
+             .withColumn("gap", F.greatest(F.col("n") - F.coalesce(F.col("next_n"), F.lit(0)), F.lit(0))))
+    per_pair = short.groupBy("folder", "window_ms", "pane_index", "next_pane").agg(
+        F.sum("gap").cast("long").alias("missing_lines"))
+    return per_pair.where(F.col("missing_lines") > 0).select(
+        "folder", millis_to_timestamp(F.col("window_ms")).alias("window_start"),
+        "pane_index", "next_pane", "missing_lines")

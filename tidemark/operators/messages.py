@@ -243,3 +243,10 @@ def first_seen_events(events: DataFrame) -> DataFrame:
     earliest = F.min(F.struct("publish_time", "message_id", "type")).alias("first")
     return (events.groupBy("id").agg(earliest)
             .select("id", "first.message_id", "first.publish_time", "first.type"))
+
+
+def quarantine_by_hour(messages: DataFrame) -> DataFrame:
+    """Rows set aside per UTC hour of publish time and reason, to spot a publisher gone bad."""
+    hour = millis_to_timestamp(floor_ms(F.col("publish_ms"), 3_600_000)).alias("hour_start")
+    return (decode_messages(messages).where(F.col("reason").isNotNull())
+            .groupBy(hour, "reason").agg(F.count(F.lit(1)).alias("rows")))

@@ -75,6 +75,11 @@ def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.quarantine(_messages(spark, tables_dir))
 
 
+def quarantine_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusable log rows per publish hour and reason."""
+    return msg.quarantine_by_hour(_messages(spark, tables_dir))
+
+
 def timestamp_attribute_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.timestamp_attribute_formats(_messages(spark, tables_dir))
 
@@ -289,6 +294,11 @@ def sample_archive_lines(spark: SparkSession, tables_dir: str, seed: int = 42) -
     return arc.sample_lines(_lines(spark, tables_dir), 0.01, seed)
 
 
+def pane_accumulation_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive panes of a window where the later pane lacks lines of the earlier one."""
+    return arc.accumulation_gaps(_lines(spark, tables_dir))
+
+
 def orders_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive_orders = arc.orders_from_archive(_lines(spark, tables_dir))
     return ords.reconcile(_orders(spark, tables_dir), archive_orders)
