@@ -36,23 +36,26 @@ def _epoch_ntz() -> Column:
 def rfc3339_millis(text: Column) -> Column:
     """Epoch milliseconds of RFC 3339 text, truncated to the millisecond; null if not valid.
 
-    The date must exist and the clock read 00:00:00 to 23:59:59.
+    The date must exist and the clock read 00:00:00 to 23:59:59. One regular
+    expression checks the shape; the fields then sit at fixed positions.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, RFC3339, i)
-
-    date = F.try_to_date(part(1), "yyyy-MM-dd")
-    hh, mm, ss = part(2).cast("int"), part(3).cast("int"), part(4).cast("int")
-    frac = F.rpad(F.substring(part(6), 1, 3), 3, "0").cast("int")
-    zone = part(7)
-    off_min = F.when(zone == "Z", F.lit(0)).otherwise(
-        F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
+    shape_ok = text.rlike(RFC3339)
+    utc = F.endswith(text, F.lit("Z"))
+    zone_len = F.when(utc, F.lit(1)).otherwise(F.lit(6))
+    zone = F.substring(text, -6, 6)
+    date = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
+    hh, mm, ss = (F.substring(text, 12, 2).cast("int"), F.substring(text, 15, 2).cast("int"),
+                  F.substring(text, 18, 2).cast("int"))
+    frac_len = F.length(text) - zone_len - F.lit(20)
+    frac = F.when(frac_len > 0, F.rpad(F.substring(text, 21, 3).substr(F.lit(1), F.least(frac_len, F.lit(3))),
+                                        3, "0").cast("int")).otherwise(F.lit(0))
+    off_h, off_m = F.substring(zone, 2, 2).cast("int"), F.substring(zone, 5, 2).cast("int")
+    off_min = F.when(utc, F.lit(0)).otherwise(off_h * 60 + off_m)
     off_sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_ok = (zone == "Z") | ((F.substring(zone, 2, 2).cast("int") <= 23)
-                              & (F.substring(zone, 5, 2).cast("int") <= 59))
+    off_ok = utc | ((off_h <= 23) & (off_m <= 59))
     ms = (F.unix_date(date).cast("long") * DAY_MS + hh * HOUR_MS + mm * MINUTE_MS + ss * 1000
           + frac - off_sign * off_min * MINUTE_MS)
-    ok = text.rlike(RFC3339) & date.isNotNull() & (hh <= 23) & (mm <= 59) & (ss <= 59) & off_ok
+    ok = shape_ok & date.isNotNull() & (hh <= 23) & (mm <= 59) & (ss <= 59) & off_ok
     return F.when(ok, ms)
 
 
