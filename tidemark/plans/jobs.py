@@ -202,3 +202,32 @@ def backfill_upsert_job(spark: SparkSession, events_table: str, backfill: DataFr
     current = spark.table(events_table).select("id", "type", "type_code", "timestamp")
     merged = ords.backfill_current(current.unionByName(backfill.select("id", "type", "type_code", "timestamp")))
     return replace_table(merged, events_table)
+
+
+def replay_archive_job(lines: DataFrame, log_dir: str) -> DataFrame:
+    """Append the latest-pane records of an archive to the message log folder.
+
+    Each message gets a fresh message id and the publish time of the write, so
+    the stream job reads the replay as new input.
+    """
+    require_text(log_dir, "message log location")
+    out = arc.replay_messages(lines).select(
+        F.uuid().alias("message_id"), F.current_timestamp().alias("publish_time"),
+        F.lit(None).cast("string").alias("ordering_key"), "data", "attributes")
+    out.write.mode("append").parquet(log_dir)
+    return out
+
+
+def orders_from_archive_job(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write the orders recomputed from the archive's latest panes to a new folder."""
+    require_text(out_dir, "orders folder")
+    out = arc.orders_from_archive(lines)
+    out.write.mode("errorifexists").parquet(out_dir)
+    return out
+
+
+def count_orders_table(spark: SparkSession, table: str) -> DataFrame:
+    """The orders table's row count as it stands now: the table is refreshed, not served from cache."""
+    require_table(spark, table)
+    spark.catalog.refreshTable(table)
+    return ords.current_order_count(spark.table(table))
