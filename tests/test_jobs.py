@@ -126,3 +126,20 @@ def test_log_and_archive_jobs_write(spark, tmp_path):
     good = decode_messages(spark.read.parquet(str(tmp_path / "log")))
     typed = jobs.decode_log_job(spark.read.parquet(str(tmp_path / "log")), str(tmp_path / "ev"), str(tmp_path / "qq"))
     assert typed.count() == good.count() == spark.read.parquet(str(tmp_path / "ev")).count()
+
+
+def test_decode_archive_job_and_pane_archive_layout(spark, tmp_path):
+    from tidemark.operators import panes
+    from tidemark.streaming.panes import read_pane_archive
+    rows = CLEAN + [(f"a/w-0/{W}-pane-1-last-00000-of-00001", 4, "CgVh")]
+    good = jobs.decode_archive_job(_lines(spark, rows), str(tmp_path / "ev"), str(tmp_path / "q"))
+    assert good.count() == 4
+    assert [r.value for r in spark.read.parquet(str(tmp_path / "q")).collect()] == ["CgVh"]
+    df = spark.createDataFrame([("m1", 1704103200000 + 60_000 * i, 1704103200000 + 61_000 * i, "x", 0, 0)
+                                for i in range(3)],
+                               "message_id string, publish_ms long, event_ms long, id string, type_code int, "
+                               "timestamp long")
+    archive = panes.accumulated_archive(panes.classify(df))
+    jobs.write_pane_archive(archive, str(tmp_path / "panes"))
+    back = sorted(tuple(r) for r in read_pane_archive(spark, str(tmp_path / "panes")).collect())
+    assert back == sorted(tuple(r) for r in archive.collect())

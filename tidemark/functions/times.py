@@ -83,6 +83,11 @@ def iso_millis(ms: Column) -> Column:
     return F.date_format(F.timestamp_add("MILLISECOND", ms, _epoch_ntz()), ISO_MILLIS)
 
 
+def compact_utc(ms: Column) -> Column:
+    """Epoch ms as compact UTC text yyyyMMddTHHmmZ, usable as a directory value."""
+    return F.date_format(F.timestamp_add("MILLISECOND", ms, _epoch_ntz()), "yyyyMMdd'T'HHmm'Z'")
+
+
 def floor_ms(ms: Column, unit_ms: int) -> Column:
     """Start of the epoch-aligned unit holding ms (works for negative ms too)."""
     return F.floor(ms / F.lit(unit_ms)).cast("long") * unit_ms

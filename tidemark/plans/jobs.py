@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.record import encode_line
-from tidemark.functions.times import as_utc
+from tidemark.functions.times import as_utc, compact_utc
 from tidemark.operators import archive as arc
 from tidemark.operators import messages as msg
 from tidemark.operators import orders as ords
@@ -231,3 +231,33 @@ def count_orders_table(spark: SparkSession, table: str) -> DataFrame:
     require_table(spark, table)
     spark.catalog.refreshTable(table)
     return ords.current_order_count(spark.table(table))
+
+
+def decode_archive_job(lines: DataFrame, events_dir: str, quarantine_dir: str) -> DataFrame:
+    """Write the archive's valid lines as typed events and its invalid lines to a quarantine.
+
+    The lines are decoded once (checkpointed to the work folder), then split.
+    """
+    require_text(events_dir, "events folder")
+    require_text(quarantine_dir, "quarantine folder")
+    decoded = cut_lineage(arc.decode_lines(lines))
+    good = decoded.where(F.col("type_code").isNotNull()).select(
+        "file_name", "line_number", "id", "type", "type_code", "timestamp")
+    good.write.mode("append").parquet(events_dir)
+    decoded.where(F.col("type_code").isNull()).select("file_name", "line_number", "value") \
+        .write.mode("append").parquet(quarantine_dir)
+    return good
+
+
+def write_pane_archive(panes: DataFrame, out_dir: str, shards: int = 1) -> None:
+    """Write a pane archive (window_start, pane_index, timing, value) as text files.
+
+    One folder per window and pane, holding `shards` files split by a hash of
+    the line, in the same layout the streaming archive uses.
+    """
+    require_text(out_dir, "archive folder")
+    window = compact_utc(F.unix_millis(F.col("window_start")))
+    shard = F.pmod(F.xxhash64("value"), F.lit(shards))
+    (panes.select(window.alias("window"), F.col("pane_index").alias("pane"), "timing", "value")
+     .repartition("window", "pane", shard)
+     .write.mode("errorifexists").partitionBy("window", "pane", "timing").text(out_dir))
