@@ -163,3 +163,31 @@ def test_sample_is_reproducible_and_within_bounds(spark):
     kept = Counter(r[0].rsplit("/", 1)[0] for r in rows_a)
     for folder, n in per_folder.items():
         assert abs(kept[folder] - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
+
+
+def test_store_sessions_match_sequential_cut(spark, log_rows):
+    seen = set()
+    per_store = defaultdict(list)
+    for r in log_rows:
+        if r["reason"] or r["ordering_key"] is None or r["message_id"] in seen:
+            continue
+        seen.add(r["message_id"])
+        per_store[r["ordering_key"]].append(r["event_ms"])
+    want = set()
+    for store, times in per_store.items():
+        times.sort()
+        start = prev = times[0]
+        n = 1
+        for t in times[1:]:
+            if t - prev >= 30 * 60_000:
+                want.add((store, start, prev, n))
+                start, n = t, 0
+            prev = t
+            n += 1
+        want.add((store, start, prev, n))
+
+    def ms(ts):
+        return int(ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    got = {(r.ordering_key, ms(r.session_start), ms(r.session_end), r.messages)
+           for r in q.store_sessions(spark, data_dir("sf0.01")).collect()}
+    assert got == want

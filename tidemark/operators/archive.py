@@ -20,6 +20,7 @@ from tidemark.functions.record import (
     base64_is_valid, base64_payload, decode_record, spread_for_decoding, type_name,
 )
 from tidemark.functions.times import HOUR_MS, iso_millis, millis_to_timestamp, rfc3339_millis
+from tidemark.operators.joins import bounded_side
 
 _WINDOW_TEXT = r"orders-(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z)-(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z)"
 _PANE = r"-pane-(\d+)"
@@ -71,10 +72,10 @@ def latest_pane_files(lines: DataFrame) -> DataFrame:
 def latest_pane_lines(lines: DataFrame) -> DataFrame:
     """Lines of the latest pane of each folder and window, unchanged, plus window_ms.
 
-    The file table is tiny next to the lines; the semi-join lets adaptive
-    execution broadcast it when its measured size allows, and shuffle otherwise.
+    The file table has one row per file; it is materialised and broadcast when
+    its row count is within the limit, and joined by a shuffle otherwise.
     """
-    keep = latest_pane_files(lines).select("file_name", "window_ms")
+    keep = bounded_side(latest_pane_files(lines).select("file_name", "window_ms"), 200_000)
     return lines.join(keep, "file_name", "inner")
 
 

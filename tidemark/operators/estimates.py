@@ -108,17 +108,18 @@ def hourly_volume_forecast(events: DataFrame, forecast_start: dt.datetime,
         F.greatest(F.lit(0.0), F.coalesce(F.col("base"), F.lit(0.0))).alias("predicted"))
 
 
-def store_sessions(events: DataFrame, gap_ms: int = 30 * MINUTE_MS) -> DataFrame:
+def store_sessions(events: DataFrame, gap_ms: int = 30 * MINUTE_MS,
+                   bucket_ms: int = 5 * MINUTE_MS) -> DataFrame:
     """Activity sessions per store: a new session starts after a silence of gap_ms or more.
 
     Built in two steps so a hot store never lands in one task: sessions are
-    first cut within (store, hour) buckets, then the per-bucket pieces, a
-    few per hour at most, are joined across bucket edges per store.
+    first cut within (store, time bucket) groups, then the per-bucket pieces,
+    at most one or two per bucket, are joined across bucket edges per store.
     """
     rows = (events.where(F.col("ordering_key").isNotNull())
             .select("ordering_key", "message_id", "event_ms")
             .dropDuplicates(["message_id"])
-            .withColumn("bucket", F.floor(F.col("event_ms") / F.lit(HOUR_MS))))
+            .withColumn("bucket", F.floor(F.col("event_ms") / F.lit(bucket_ms))))
     in_bucket = Window.partitionBy("ordering_key", "bucket").orderBy("event_ms")
     starts = F.when(F.lag("event_ms").over(in_bucket).isNull()
                     | (F.col("event_ms") - F.lag("event_ms").over(in_bucket) >= gap_ms), 1).otherwise(0)
