@@ -48,11 +48,15 @@ def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _classified_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Classified rows written once to the checkpoint folder, for plans that read them in
-    several branches: the payloads are decoded once instead of once per branch."""
+    """Classified rows from valid events written once to the checkpoint folder.
+
+    The lateness plans read the events in several branches (the watermark
+    table, the rows, the panes); the payloads are decoded once instead of
+    once per branch.
+    """
     cols = ["message_id", "publish_time", "ordering_key", "id", "type", "type_code", "timestamp",
-            "event_ms", "event_time", "batch_ms", "window_ms", "W", "status"]
-    return cut_lineage(_classified(spark, tables_dir).select(*cols))
+            "event_ms", "event_time", "publish_ms"]
+    return panes.classify(cut_lineage(_valid(spark, tables_dir).select(*cols)))
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
