@@ -191,3 +191,119 @@ def test_store_sessions_match_sequential_cut(spark, log_rows):
     got = {(r.ordering_key, ms(r.session_start), ms(r.session_end), r.messages)
            for r in q.store_sessions(spark, data_dir("sf0.01")).collect()}
     assert got == want
+
+
+NAMES = {0: "ORDER", 1: "SELL", 2: "REFUND"}
+
+
+def _ms(ts):
+    return int(ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+
+def test_sliding_hour_counts(spark, log_rows):
+    want = defaultdict(set)
+    for r in log_rows:
+        if r["reason"]:
+            continue
+        first = (r["event_ms"] // 900_000) * 900_000
+        for k in range(4):
+            want[(first - k * 900_000, NAMES.get(r["rec"][1], "UNRECOGNIZED"))].add(r["message_id"])
+    got = {(_ms(r.window_start), r.type): r.messages for r in q.sliding_hour_counts(spark, data_dir("sf0.01")).collect()}
+    assert got == {k: len(v) for k, v in want.items()}
+
+
+def test_daily_refund_ratio(spark, log_rows):
+    per_day = defaultdict(lambda: defaultdict(set))
+    for r in log_rows:
+        if r["reason"]:
+            continue
+        day = (EPOCH + dt.timedelta(milliseconds=r["event_ms"])).date()
+        per_day[day][r["rec"][1]].add(r["message_id"])
+    got = {r.day: (r.orders, r.sells, r.refunds, r.refund_ratio)
+           for r in q.daily_refund_ratio(spark, data_dir("sf0.01")).collect()}
+    want = {}
+    for day, by_code in per_day.items():
+        o, s, f = len(by_code[0]), len(by_code[1]), len(by_code[2])
+        want[day] = (o, s, f, f / s if s else None)
+    assert got == want
+
+
+def test_hourly_count_anomalies(spark, log_rows):
+    start = int(dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    volume = defaultdict(set)
+    for r in log_rows:
+        if not r["reason"]:
+            volume[(r["event_ms"] // 3_600_000) * 3_600_000].add(r["message_id"])
+    hours = list(range(start, start + 30 * 86_400_000, 3_600_000))
+    by_hod = defaultdict(list)
+    for h in hours:
+        by_hod[(h // 3_600_000) % 24].append(len(volume.get(h, ())))
+    want = {}
+    for h in hours:
+        vals = by_hod[(h // 3_600_000) % 24]
+        mean = sum(vals) / len(vals)
+        std = math.sqrt(sum((v - mean) ** 2 for v in vals) / len(vals))
+        v = len(volume.get(h, ()))
+        if std > 0 and abs(v - mean) > 3 * std:
+            want[h] = (v, round(mean, 9), round((v - mean) / std, 9))
+    got = {_ms(r.hour_start): (r.volume, round(r.mean, 9), round(r.z, 9))
+           for r in q.hourly_count_anomalies(spark, data_dir("sf0.01")).collect()}
+    assert got == want and want
+
+
+def test_store_type_mix_and_unknown_types(spark, log_rows):
+    seen, mix = set(), defaultdict(Counter)
+    for r in log_rows:
+        if r["rec"] is None or r["message_id"] in seen:
+            continue
+        seen.add(r["message_id"])
+        code = r["rec"][1]
+        mix[r["ordering_key"]][code if code in (0, 1, 2) else 9] += 1
+    got = {r.ordering_key: (r.orders, r.sells, r.refunds, r.unknown)
+           for r in q.store_type_mix(spark, data_dir("sf0.01")).collect()}
+    assert got == {k: (c[0], c[1], c[2], c[9]) for k, c in mix.items()}
+    unknown = {r["message_id"]: r["rec"][1] for r in log_rows if not r["reason"] and r["rec"][1] not in (0, 1, 2)}
+    got_u = {r.message_id: r.type_code for r in q.unknown_type_messages(spark, data_dir("sf0.01")).collect()}
+    assert got_u == unknown and unknown
+
+
+def test_retry_duplicates(spark, log_rows):
+    groups = defaultdict(set)
+    for r in log_rows:
+        if not r["reason"]:
+            groups[r["data"]].add(r["message_id"])
+    want = {k for k, v in groups.items() if len(v) >= 2}
+    got = {r.payload: r.message_ids for r in q.retry_duplicates(spark, data_dir("sf0.01")).collect()}
+    import base64
+    assert got == {base64.b64encode(k).decode(): len(groups[k]) for k in want} and want
+
+
+def test_orders_reconcile(spark):
+    import base64
+    lines = pq.read_table(f"{data_dir('sf0.01')}/archive_lines.parquet").to_pylist()
+    best = {}
+    for r in lines:
+        folder, name = r["file_name"].rsplit("/", 1)
+        window = re.search(r"orders-(\S+?Z)-", name).group(1)
+        pane = int(re.search(r"-pane-(\d+)", name).group(1))
+        key = (folder, window)
+        if key not in best or pane > best[key][0]:
+            best[key] = (pane, r["file_name"])
+    keep = {f for _, f in best.values()}
+    archive = Counter()
+    for r in lines:
+        if r["file_name"] not in keep:
+            continue
+        v = r["value"]
+        if not re.fullmatch(r"[A-Za-z0-9+/]*={0,2}", v) or len(v.rstrip("=")) % 4 == 1:
+            continue
+        try:
+            rec = read_record(base64.b64decode(v + "=" * (-len(v) % 4)))
+        except Exception:
+            rec = None
+        if rec is not None and rec[1] == 0:
+            archive[rec[0]] += 1
+    table = Counter(r["id"] for r in pq.read_table(f"{data_dir('sf0.01')}/live_orders.parquet").to_pylist())
+    want = {i: (table[i], archive[i]) for i in set(table) | set(archive) if table[i] != archive[i]}
+    got = {r.id: (r.table_rows, r.archive_rows) for r in q.orders_reconcile(spark, data_dir("sf0.01")).collect()}
+    assert got == want and want
