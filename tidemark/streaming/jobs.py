@@ -200,9 +200,11 @@ def start_store_sessions(spark: SparkSession, source: str, out_dir: str, checkpo
 
     Spark's session windows merge events closer than the gap; a session is
     emitted once the watermark (event time minus the gap) passes its end.
+    Repeats of a message id within the watermark count once.
     """
     valid = valid_stream(spark, source).where(F.col("reason").isNull() & F.col("ordering_key").isNotNull())
     sessions = (valid.withWatermark("event_time", gap)
+                .dropDuplicatesWithinWatermark(["message_id"])
                 .groupBy("ordering_key", F.session_window("event_time", gap).alias("s"))
                 .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
                      F.count(F.lit(1)).alias("messages")))
