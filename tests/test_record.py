@@ -67,6 +67,7 @@ def test_long_id_encodes_to_one_line(spark):
 
 
 def test_round_trip_random_events(spark):
+    # random events made up for the test, with odd ids and extreme numbers
     rnd = random.Random(3)
     alphabet = "abcXYZ09-é€ \t🙂"
     rows = []
@@ -101,6 +102,7 @@ def _protobuf_class():
 
 def test_decoder_agrees_with_protobuf_library_on_corrupted_bytes():
     cls = _protobuf_class()
+    # payloads deliberately corrupted for the test: bytes flipped, cut short or extended
     rnd = random.Random(11)
     seeds = [base64.b64decode(line) for *_, line in FIXED]
     checked = 0
