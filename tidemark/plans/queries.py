@@ -85,58 +85,72 @@ def quarantine_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def timestamp_attribute_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How publishers spell the timestamp attribute: format class and fraction digits, with row counts."""
     return msg.timestamp_attribute_formats(_messages(spark, tables_dir))
 
 
 def redelivery_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log with broker redeliveries removed: one row per message id and its delivery count."""
     return msg.redelivery_dedup(_messages(spark, tables_dir))
 
 
 def store_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct messages and share of the log per publishing store."""
     return msg.store_volume(_messages(spark, tables_dir))
 
 
 def top_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten stores with the most distinct messages, ranked."""
     return msg.top_stores(_messages(spark, tables_dir), 10)
 
 
 def peak_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the minute in which the broker accepted the most messages."""
     return msg.peak_minutes(_messages(spark, tables_dir))
 
 
 def publish_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and distinct stores per minute of broker arrival."""
     return msg.publish_rate(_messages(spark, tables_dir))
 
 
 def hourly_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event-time hour and type: rows, distinct messages and distinct event ids."""
     return msg.hourly_type_counts(_valid(spark, tables_dir))
 
 
 def retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads published more than once under different message ids."""
     return msg.retry_duplicates(_valid(spark, tables_dir))
 
 
 def time_source_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose payload time differs from their timestamp attribute."""
     return msg.time_source_disagreement(_valid(spark, tables_dir))
 
 
 def unknown_type_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages carrying a type number the record format does not define."""
     return msg.unknown_type_messages(_valid(spark, tables_dir))
 
 
 def store_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store, messages of each type and the share of refunds."""
     return msg.store_type_mix(msg.decodable_events(_messages(spark, tables_dir)))
 
 
 def daily_refund_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of event time, orders, sales, refunds and refunds per sale."""
     return msg.daily_refund_ratio(_valid(spark, tables_dir))
 
 
 def sliding_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct messages per type in one-hour windows advancing every 15 minutes."""
     return msg.sliding_hour_counts(_valid(spark, tables_dir))
 
 
 def first_seen_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event id, its earliest-arriving message."""
     return msg.first_seen_events(_valid(spark, tables_dir))
 
 
@@ -168,51 +182,62 @@ def orders_once_per_message(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- approximate and statistical -------------------------------------------
 
 def approx_distinct_ids_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct event ids per event-time hour (HyperLogLog++)."""
     return est.approx_distinct_ids_per_hour(_valid(spark, tables_dir))
 
 
 def approx_distinct_ids_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct event ids in the whole log."""
     return est.approx_distinct_ids_total(_valid(spark, tables_dir))
 
 
 def approx_distinct_events_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct event ids per publishing store."""
     return est.approx_distinct_per_store(_valid(spark, tables_dir))
 
 
 def approx_lateness_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile arrival delay per day of event time."""
     return est.lateness_quantiles(_valid(spark, tables_dir))
 
 
 def approx_heavy_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores publishing at least one percent of all messages, with their volumes."""
     return est.heavy_stores(_messages(spark, tables_dir), 0.01)
 
 
 def hourly_volume_forecast(spark: SparkSession, tables_dir: str,
                            forecast_start: dt.datetime = FORECAST_START) -> DataFrame:
+    """Hourly volume forecast for the week after `forecast_start`, learned from the 23 days before it."""
     return est.hourly_volume_forecast(_valid(spark, tables_dir), forecast_start)
 
 
 def hourly_count_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours of March 2024 whose volume is more than three std. devs from the hour-of-day mean."""
     return est.hourly_count_anomalies(_valid(spark, tables_dir), ANOMALY_START, ANOMALY_END)
 
 
 def store_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity sessions per store, split by 30 minutes of event-time silence."""
     return est.store_sessions(_valid(spark, tables_dir))
 
 
 def store_mix_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of stores by type mix and hour-of-day profile."""
     return est.store_mix_clusters(msg.valid_events(_messages(spark, tables_dir)))
 
 
 # --- windows, lateness and panes -------------------------------------------
 
 def lateness_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid message labelled TIMELY, LATE or DROPPED as the archive stream decides."""
     return _classified_once(spark, tables_dir).select(
         "message_id", "event_time", millis_to_timestamp(F.col("window_ms")).alias("window_start"),
         "status")
 
 
 def late_arrival_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store, messages that arrived timely, late, or too late to archive."""
     return _classified_once(spark, tables_dir).groupBy("ordering_key").agg(
         F.count(F.when(F.col("status") == panes.TIMELY, 1)).alias("timely"),
         F.count(F.when(F.col("status") == panes.LATE, 1)).alias("late"),
@@ -234,14 +259,17 @@ def windowed_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pane_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hourly window and pane of the archive stream: timing and lines."""
     return panes.pane_summary(_classified_once(spark, tables_dir))
 
 
 def late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per window with late panes: lines at the on-time pane, at the last pane, and the change."""
     return panes.late_corrections(_classified_once(spark, tables_dir))
 
 
 def window_close_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per window, the batch minute that closed it on time and its rows then."""
     return panes.window_close_latency(_classified_once(spark, tables_dir))
 
 
@@ -251,6 +279,7 @@ def hourly_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_archive_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive with each accepted row written once, with its batch minute and timing."""
     return panes.archive_once(_classified_once(spark, tables_dir))
 
 
@@ -262,39 +291,48 @@ def stream_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- archive ---------------------------------------------------------------
 
 def decode_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive lines as typed events; invalid lines are left out."""
     return arc.decoded_archive(_lines(spark, tables_dir)).select(
         "file_name", "line_number", "id", "type", "type_code", "timestamp")
 
 
 def archive_line_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive lines per writer folder and validity class."""
     return arc.line_audit(_lines(spark, tables_dir))
 
 
 def archive_overcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per folder and window, all archived lines against those of the latest pane."""
     return arc.overcount(_lines(spark, tables_dir))
 
 
 def archive_missing_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours with no archive file between a folder's first and last window."""
     return arc.missing_windows(_lines(spark, tables_dir))
 
 
 def window_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """True event counts per window and type from each window's latest pane."""
     return arc.window_type_counts(_lines(spark, tables_dir))
 
 
 def orders_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows recomputed from the archive's latest panes."""
     return arc.orders_from_archive(_lines(spark, tables_dir))
 
 
 def replay_archive_to_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest-pane records as messages to republish into the log."""
     return arc.replay_messages(_lines(spark, tables_dir))
 
 
 def compact_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive reduced to the latest pane of each window and folder."""
     return arc.compact(_lines(spark, tables_dir))
 
 
 def sample_archive_lines(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """A reproducible one-percent sample of archive lines."""
     return arc.sample_lines(_lines(spark, tables_dir), 0.01, seed)
 
 
@@ -304,6 +342,7 @@ def pane_accumulation_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids whose row counts differ between the orders table and the archive's orders."""
     archive_orders = arc.orders_from_archive(_lines(spark, tables_dir))
     return ords.reconcile(_orders(spark, tables_dir), archive_orders)
 
@@ -318,6 +357,7 @@ def archive_type_report(spark: SparkSession, tables_dir: str,
 
 def latest_pane_report(spark: SparkSession, tables_dir: str,
                        run_time: dt.datetime | None = None) -> DataFrame:
+    """Per-type counts of the latest panes' valid records, stamped with the run hour."""
     kept = arc.decode_lines(arc.latest_pane_lines(_lines(spark, tables_dir)))
     kept = kept.where(F.col("type_code").isin(0, 1, 2))
     return rep.type_report(kept, run_time)
@@ -325,19 +365,23 @@ def latest_pane_report(spark: SparkSession, tables_dir: str,
 
 def event_type_report(spark: SparkSession, tables_dir: str,
                       run_time: dt.datetime | None = None) -> DataFrame:
+    """Per-type counts of the backfill events, stamped with the run hour."""
     return rep.type_report(read_table(spark, tables_dir, BACKFILL), run_time)
 
 
 def report_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per type, the count of its most recent report run."""
     return rep.latest_snapshot(read_table(spark, tables_dir, TYPE_REPORTS))
 
 
 def report_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per type and run hour, the change in count since the type's previous run."""
     return rep.report_deltas(read_table(spark, tables_dir, TYPE_REPORTS))
 
 
 def report_upsert(spark: SparkSession, tables_dir: str,
                   run_time: dt.datetime | None = None) -> DataFrame:
+    """The report table with the run hour's rows replaced by a fresh latest-pane snapshot."""
     snapshot = latest_pane_report(spark, tables_dir, run_time)
     return rep.upsert_snapshot(read_table(spark, tables_dir, TYPE_REPORTS), snapshot)
 
@@ -345,46 +389,57 @@ def report_upsert(spark: SparkSession, tables_dir: str,
 # --- orders table ----------------------------------------------------------
 
 def current_order_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of rows in the orders table."""
     return ords.current_order_count(_orders(spark, tables_dir))
 
 
 def distinct_order_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and distinct ids of the orders table."""
     return ords.distinct_order_count(_orders(spark, tables_dir))
 
 
 def orders_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per UTC hour of payload time, with and without repeated ids."""
     return ords.orders_per_hour(_orders(spark, tables_dir))
 
 
 def duplicate_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids appended more than once, with copies and time range."""
     return ords.duplicate_order_ids(_orders(spark, tables_dir))
 
 
 def orders_dedup_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per order id with its earliest time and its copies."""
     return ords.dedup_orders(_orders(spark, tables_dir))
 
 
 def orders_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = ORDERS_AS_OF) -> DataFrame:
+    """Orders with payload time at or before `as_of`."""
     return ords.orders_as_of(_orders(spark, tables_dir), as_of)
 
 
 def daily_order_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per UTC day with a running total."""
     return ords.daily_running_total(_orders(spark, tables_dir))
 
 
 def order_id_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids classified by shape (empty, padded, non-ASCII, long, UUID, ...)."""
     return ords.order_id_audit(_orders(spark, tables_dir))
 
 
 def order_hour_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours without any order between the first and last order hour."""
     return ords.order_hour_gaps(_orders(spark, tables_dir))
 
 
 def backfill_dedup_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per backfilled event id, later corrections winning."""
     return ords.backfill_current(read_table(spark, tables_dir, BACKFILL))
 
 
 def backfill_orders_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders table plus backfilled ORDER ids it does not hold yet."""
     return ords.merge_backfill_orders(_orders(spark, tables_dir), read_table(spark, tables_dir, BACKFILL))
 
 

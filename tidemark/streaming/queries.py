@@ -21,6 +21,7 @@ def single_file_glob(path: str) -> str:
 
 
 def message_source(tables_dir: str) -> str:
+    """The log table's file as a stream source."""
     return single_file_glob(table_path(tables_dir, MESSAGES))
 
 
@@ -31,6 +32,7 @@ def _run(query) -> None:
 
 
 def stream_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running valid-message counts per type, from a stream over the log."""
     run = scratch_path(spark, "type-counts")
     _run(jobs.start_type_counts(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
                                 trigger="availableNow"))
@@ -38,6 +40,7 @@ def stream_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_order_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live count of valid ORDER messages, from a stream over the log."""
     run = scratch_path(spark, "order-counter")
     _run(jobs.start_order_counter(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
                                   trigger="availableNow"))
@@ -45,6 +48,7 @@ def stream_order_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_first_seen_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event id's first-arriving message, from a stream with unexpiring state."""
     run = scratch_path(spark, "first-seen")
     _run(jobs.start_first_seen(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
                                trigger="availableNow"))
@@ -52,6 +56,7 @@ def stream_first_seen_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log with redeliveries dropped by a stream, each message id passed once."""
     run = scratch_path(spark, "dedup")
     _run(jobs.start_dedup_messages(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
                                    trigger="availableNow"))
@@ -60,6 +65,7 @@ def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_publish_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and stores per minute of arrival, from a stream over the log."""
     run = scratch_path(spark, "publish-rate")
     _run(jobs.start_publish_rate(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
                                  trigger="availableNow"))
@@ -67,6 +73,7 @@ def stream_publish_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_store_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store activity sessions closed by 30 minutes of silence, from a stream over the log."""
     run = scratch_path(spark, "store-sessions")
     _run(jobs.start_store_sessions(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
                                    trigger="availableNow"))
