@@ -139,3 +139,30 @@ def test_base64_line_has_no_breaks(spark):
     df = spark.createDataFrame([(bytes(range(200)),)], "b binary")
     line = df.select(to_base64_line(F.col("b")).alias("v")).first().v
     assert line == base64.b64encode(bytes(range(200))).decode()
+
+
+def test_column_decoder_agrees_with_parser(spark):
+    import pyarrow.parquet as pq
+    from conftest import data_dir
+    payloads = [r["data"] for r in pq.read_table(f"{data_dir('sf0.01')}/order_messages.parquet",
+                                                  columns=["data"]).to_pylist()]
+    # payloads deliberately corrupted for the test, plus layouts the column path must hand over
+    rnd = random.Random(5)
+    seeds = [base64.b64decode(line) for *_, line in FIXED] + payloads[:50]
+    for _ in range(3000):
+        buf = bytearray(rnd.choice(seeds))
+        op = rnd.random()
+        if op < 0.4 and buf:
+            buf[rnd.randrange(len(buf))] = rnd.randrange(256)
+        elif op < 0.7 and buf:
+            del buf[rnd.randrange(len(buf)):]
+        else:
+            buf += bytes([rnd.randrange(256) for _ in range(rnd.randint(1, 4))])
+        payloads.append(bytes(buf))
+    payloads += [b"", b"\x0a\x00", b"\x10\x00", b"\x18\xff\xff\xff\xff\xff\xff\xff\xff\xff\x01",
+                 b"\x18\xff\xff\xff\xff\xff\xff\xff\xff\xff\x02", b"\x0a\x80\x01" + b"a" * 128,
+                 b"\x10\x80\x01", b"\x0a\x01\xff", b"\x18\x01\x10\x01"]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, b binary")
+    got = {r.i: (None if r.r.type_code is None else (r.r.id, r.r.type_code, r.r.timestamp))
+           for r in df.select("i", decode_record(F.col("b")).alias("r")).collect()}
+    assert got == {i: read_record(p) for i, p in enumerate(payloads)}
