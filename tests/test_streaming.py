@@ -131,3 +131,21 @@ def test_counters_equal_batch_counts(spark, log_dir, tmp_path):
     q = jobs.start_order_counter(spark, src, str(tmp_path / "oc"), str(tmp_path / "ock"), trigger="availableNow")
     q.awaitTermination()
     assert jobs.read_order_counter(spark, str(tmp_path / "oc")).first().order_count == 9
+
+
+def test_table_appender_resumes_without_repeats(spark, tmp_path):
+    from tidemark.streaming.sinks import TableAppender
+    name = f"orders_{uuid.uuid4().hex[:6]}"
+    spark.sql(f"CREATE TABLE {name} (id STRING, timestamp STRING) USING parquet LOCATION '{tmp_path}/t'")
+    batch = spark.createDataFrame([("a", "x"), ("b", "y")], "id string, timestamp string")
+    appender = TableAppender(name, str(tmp_path / "commits"))
+    appender(batch, 0)
+    # a failure after the files moved in but before the marker: the replay must not append again
+    done = tmp_path / "commits" / "0" / "_DONE"
+    for f in done.iterdir():
+        f.unlink()
+    done.rmdir()
+    appender(batch, 0)
+    appender(batch, 1)
+    spark.catalog.refreshTable(name)
+    assert sorted(r.id for r in spark.table(name).collect()) == ["a", "a", "b", "b"]

@@ -176,7 +176,7 @@ class ExactlyOnceOrders:
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
-        marker = f"{self.appender.commits_dir}/{batch_id}"
+        marker = f"{self.appender.commits_dir}/{batch_id}/_DONE"
         if path_exists(spark, marker):
             return
         fresh = batch_df.join(spark.table(self.table).select("message_id"), "message_id", "left_anti")
