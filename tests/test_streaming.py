@@ -149,3 +149,35 @@ def test_table_appender_resumes_without_repeats(spark, tmp_path):
     appender(batch, 1)
     spark.catalog.refreshTable(name)
     assert sorted(r.id for r in spark.table(name).collect()) == ["a", "a", "b", "b"]
+
+
+def test_stream_over_real_log_matches_replay(spark, tmp_path):
+    import pyarrow.parquet as pq
+    from conftest import data_dir
+    table = pq.read_table(f"{data_dir('sf0.001')}/order_messages.parquet").sort_by("publish_time")
+    minutes = [int(t.timestamp()) // 60 for t in table.column("publish_time").to_pylist()]
+    cuts = [0]
+    for target in (len(minutes) // 5, 2 * len(minutes) // 5, 3 * len(minutes) // 5, 4 * len(minutes) // 5):
+        i = target
+        while 0 < i < len(minutes) and minutes[i] == minutes[i - 1]:
+            i += 1
+        cuts.append(i)
+    cuts.append(len(minutes))
+    src = tmp_path / "log"
+    src.mkdir()
+    for n, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
+        path = src / f"batch-{n:03d}.parquet"
+        pq.write_table(table.slice(lo, hi - lo), str(path))
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+    archive, late = str(tmp_path / "archive"), str(tmp_path / "late")
+    q = jobs.start_pane_archive(spark, f"{src}/batch-*.parquet", archive, str(tmp_path / "ck"),
+                                late_dir=late, trigger="availableNow", max_files_per_trigger=1)
+    q.awaitTermination()
+    assert q.exception() is None
+    got = sorted(tuple(r) for r in read_pane_archive(spark, archive).collect())
+    log = spark.read.parquet(f"{data_dir('sf0.001')}/order_messages.parquet")
+    classified = panes.classify(valid_events(log))
+    want = sorted(tuple(r) for r in panes.accumulated_archive(classified).collect())
+    assert got == want
+    dropped = sorted(r.message_id for r in spark.read.parquet(late).collect())
+    assert dropped == sorted(r.message_id for r in classified.where("status = 'DROPPED'").collect())
