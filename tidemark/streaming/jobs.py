@@ -80,14 +80,24 @@ def start_stream_job(spark: SparkSession, source: str, archive_dir: str, table:
 def start_pane_archive(spark: SparkSession, source: str, archive_dir: str | None, checkpoint: str,
                        accumulate: bool = True, late_dir: str | None = None, counts_dir: str | None = None,
                        trigger: str = "1 minute", max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """The hourly pane archive alone, with optional late-row side table and window counts."""
+    """The hourly pane archive, with optional late-row side table and window counts.
+
+    archive_dir=None keeps only the side outputs.
+    """
     ck = require_text(checkpoint, "checkpoint").rstrip("/")
-    handler = PaneStream(archive_dir or f"{ck}/unused-archive", f"{ck}/pane-state", accumulate=accumulate,
+    handler = PaneStream(archive_dir, f"{ck}/pane-state", accumulate=accumulate,
                          late_dir=late_dir, counts_dir=counts_dir)
     valid = valid_stream(spark, source, max_files_per_trigger).where(F.col("reason").isNull())
     return _start(valid, f"{ck}/query", trigger, fn=handler)
 
 
+def read_window_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """Accepted rows per window and type, summed over the per-batch counts."""
+    return (spark.read.parquet(counts_dir)
+            .groupBy(millis_to_timestamp(F.col("window_ms")).alias("window_start"), "type")
+            .agg(F.sum("rows").cast("long").alias("rows")))
+
+
 def _changelog_writer(out_dir: str):
     def write(batch_df: DataFrame, batch_id: int) -> None:
         write_batch(batch_df, out_dir, batch_id)

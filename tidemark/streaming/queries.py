@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources.tables import MESSAGES, scratch_path, table_path
 from tidemark.streaming import jobs
+from tidemark.streaming.panes import read_once_archive, read_pane_archive
 
 
 def single_file_glob(path: str) -> str:
@@ -78,3 +79,35 @@ def stream_store_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run(jobs.start_store_sessions(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
                                    trigger="availableNow"))
     return spark.read.parquet(f"{run}/out")
+
+
+def stream_late_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows arriving after their window's allowed lateness, diverted by the stream to a side table."""
+    run = scratch_path(spark, "late-quarantine")
+    _run(jobs.start_pane_archive(spark, message_source(tables_dir), None, f"{run}/checkpoint",
+                                 late_dir=f"{run}/late", trigger="availableNow"))
+    return spark.read.parquet(f"{run}/late").select("message_id", "event_time", "publish_time", "window_start")
+
+
+def stream_windowed_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted rows per hourly window and type, from the stream with 30 minutes of lateness."""
+    run = scratch_path(spark, "window-counts")
+    _run(jobs.start_pane_archive(spark, message_source(tables_dir), None, f"{run}/checkpoint",
+                                 counts_dir=f"{run}/counts", trigger="availableNow"))
+    return jobs.read_window_counts(spark, f"{run}/counts")
+
+
+def stream_hourly_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accumulating pane archive written by the stream, read back."""
+    run = scratch_path(spark, "pane-archive")
+    _run(jobs.start_pane_archive(spark, message_source(tables_dir), f"{run}/archive", f"{run}/checkpoint",
+                                 trigger="availableNow"))
+    return read_pane_archive(spark, f"{run}/archive")
+
+
+def stream_hourly_archive_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The write-once archive written by the stream, read back."""
+    run = scratch_path(spark, "once-archive")
+    _run(jobs.start_pane_archive(spark, message_source(tables_dir), f"{run}/archive", f"{run}/checkpoint",
+                                 accumulate=False, trigger="availableNow"))
+    return read_once_archive(spark, f"{run}/archive")
