@@ -256,8 +256,9 @@ def write_pane_archive(panes: DataFrame, out_dir: str, shards: int = 1) -> None:
     the line, in the same layout the streaming archive uses.
     """
     require_text(out_dir, "archive folder")
-    window = compact_utc(F.unix_millis(F.col("window_start")))
+    pane = F.concat_ws("-", compact_utc(F.unix_millis(F.col("window_start"))), F.col("pane_index"), "timing")
     shard = F.pmod(F.xxhash64("value"), F.lit(shards))
-    (panes.select(window.alias("window"), F.col("pane_index").alias("pane"), "timing", "value")
-     .repartition("window", "pane", shard)
-     .write.mode("errorifexists").partitionBy("window", "pane", "timing").text(out_dir))
+    writers = panes.sparkSession.sparkContext.defaultParallelism
+    (panes.select(pane.alias("pane"), "value")
+     .repartition(writers, "pane", shard)
+     .write.mode("errorifexists").partitionBy("pane").text(out_dir))
