@@ -68,11 +68,14 @@ def start_stream_job(spark: SparkSession, source: str, archive_dir: str, table:
     """Archive every valid message in hourly panes and append each ORDER to `table`.
 
     The orders table must exist; it is appended to, never created or replaced.
+    Unreadable messages go to `quarantine_dir` (default: a folder beside the
+    checkpoint) with their reason.
     """
     require_text(source, "message log location")
     require_text(archive_dir, "archive folder")
     require_table(spark, table)
     ck = require_text(checkpoint, "checkpoint").rstrip("/")
+    quarantine_dir = quarantine_dir or f"{ck}/quarantine"
     handler = StreamJobBatch(archive_dir, table, f"{ck}/pane-state", f"{ck}/orders-commits", quarantine_dir)
     return _start(valid_stream(spark, source, max_files_per_trigger), f"{ck}/query", trigger, fn=handler)
 
