@@ -181,3 +181,12 @@ def test_stream_over_real_log_matches_replay(spark, tmp_path):
     assert got == want
     dropped = sorted(r.message_id for r in spark.read.parquet(late).collect())
     assert dropped == sorted(r.message_id for r in classified.where("status = 'DROPPED'").collect())
+
+
+def test_stream_quarantine_rates_equal_batch(spark):
+    from conftest import data_dir
+    from tidemark.plans import queries as q
+    from tidemark.streaming import queries as sq
+    got = sorted(tuple(r) for r in sq.stream_quarantine_rates(spark, data_dir("sf0.001")).collect())
+    want = sorted(tuple(r) for r in q.quarantine_by_hour(spark, data_dir("sf0.001")).collect())
+    assert got == want and want

@@ -133,6 +133,20 @@ def read_order_counter(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest.agg(F.coalesce(F.max("order_count"), F.lit(0)).cast("long").alias("order_count"))
 
 
+def start_quarantine_rates(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                           trigger: str = "1 minute") -> StreamingQuery:
+    """Running counts of unusable messages per publish hour and reason."""
+    bad = valid_stream(spark, source).where(F.col("reason").isNotNull())
+    hour = floor_ms(F.col("publish_ms"), 60 * MINUTE_MS).alias("hour_ms")
+    counts = bad.groupBy(hour, "reason").agg(F.count(F.lit(1)).alias("rows"))
+    return _start(counts, checkpoint, trigger, mode="update", fn=_changelog_writer(out_dir))
+
+
+def read_quarantine_rates(spark: SparkSession, out_dir: str) -> DataFrame:
+    latest = latest_per_key(spark, out_dir, ["hour_ms", "reason"], ["rows"])
+    return latest.select(millis_to_timestamp(F.col("hour_ms")).alias("hour_start"), "reason", "rows")
+
+
 def start_first_seen(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                      trigger: str = "1 minute") -> StreamingQuery:
     """Per decoded id, its earliest-arriving row; state is never expired."""

@@ -48,6 +48,14 @@ def stream_order_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_order_counter(spark, f"{run}/out")
 
 
+def stream_quarantine_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusable messages per publish hour and reason, kept live by a stream over the log."""
+    run = scratch_path(spark, "quarantine-rates")
+    _run(jobs.start_quarantine_rates(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
+                                     trigger="availableNow"))
+    return jobs.read_quarantine_rates(spark, f"{run}/out")
+
+
 def stream_first_seen_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each event id's first-arriving message, from a stream with unexpiring state."""
     run = scratch_path(spark, "first-seen")
