@@ -117,6 +117,47 @@ SELECT type, run_hour, count, lag(run_hour) OVER w AS previous_hour, count - lag
 FROM (SELECT type, {_RUN_HOUR} AS run_hour, max(count) AS count FROM type_reports GROUP BY 1, 2)
 WINDOW w AS (PARTITION BY type ORDER BY run_hour)"""
 
+_RFC = "\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?"
+
+TIMESTAMP_ATTRIBUTE_FORMATS = f"""
+WITH a AS (SELECT attributes['timestamp'] AS t, map_contains(attributes, 'timestamp') AS has FROM order_messages),
+     c AS (SELECT t, CASE
+        WHEN NOT has THEN 'missing'
+        WHEN regexp_full_match(t, '-?[0-9]+') THEN 'epoch_ms'
+        WHEN regexp_full_match(t, '{_RFC}Z')
+             AND try_strptime(substr(t, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL THEN 'rfc3339_utc'
+        WHEN regexp_full_match(t, '{_RFC}[+-]\\d{{2}}:\\d{{2}}')
+             AND try_strptime(substr(t, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+             AND CAST(substr(t, length(t) - 4, 2) AS INTEGER) <= 23
+             AND CAST(substr(t, length(t) - 1, 2) AS INTEGER) <= 59 THEN 'rfc3339_offset'
+        ELSE 'unparseable' END AS format FROM a)
+SELECT format,
+       CASE WHEN format LIKE 'rfc3339%' THEN CAST(length(regexp_extract(t, '\\.(\\d+)', 1)) AS INTEGER) END
+         AS frac_digits,
+       count(*) AS rows
+FROM c GROUP BY 1, 2"""
+
+# white space as Java regular expressions define it
+_WS = "[ \\t\\n\\x0B\\f\\r]"
+
+ORDER_ID_AUDIT = f"""
+SELECT class, count(*) AS rows, count(DISTINCT id) AS distinct_ids FROM (
+  SELECT id, CASE
+    WHEN length(id) = 0 THEN 'empty'
+    WHEN regexp_matches(id, '^{_WS}') OR regexp_matches(id, '{_WS}$') THEN 'padded'
+    WHEN regexp_matches(id, '[^\\x00-\\x7F]') THEN 'non_ascii'
+    WHEN length(id) > 64 THEN 'long'
+    WHEN regexp_full_match(id, '[0-9a-f]{{8}}-[0-9a-f]{{4}}-[0-9a-f]{{4}}-[0-9a-f]{{4}}-[0-9a-f]{{12}}') THEN 'uuid'
+    WHEN regexp_full_match(id, '[0-9a-fA-F]{{8}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{12}}')
+      THEN 'upper_uuid'
+    ELSE 'other' END AS class
+  FROM live_orders) GROUP BY class"""
+
+REDELIVERY_DEDUP = """
+SELECT message_id, any_value(publish_time) AS publish_time, any_value(ordering_key) AS ordering_key,
+       any_value(data) AS data, any_value(attributes) AS attributes, count(*) AS deliveries
+FROM order_messages GROUP BY message_id"""
+
 BY_QUERY = {
     "current_order_count": CURRENT_ORDER_COUNT,
     "distinct_order_count": DISTINCT_ORDER_COUNT,
@@ -138,4 +179,7 @@ BY_QUERY = {
     "compact_archive": COMPACT_ARCHIVE,
     "report_latest_snapshot": REPORT_LATEST_SNAPSHOT,
     "report_deltas": REPORT_DELTAS,
+    "timestamp_attribute_formats": TIMESTAMP_ATTRIBUTE_FORMATS,
+    "order_id_audit": ORDER_ID_AUDIT,
+    "redelivery_dedup": REDELIVERY_DEDUP,
 }
