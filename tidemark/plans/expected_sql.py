@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries that plain SQL can state.
+"""Expected results as SQL (DuckDB dialect) for queries that plain SQL can state.
 
 Each constant computes the same rows as the query of the same name in
 ``tidemark.plans.queries`` over views named after the tables. Times are UTC
