@@ -307,3 +307,16 @@ def test_orders_reconcile(spark):
     want = {i: (table[i], archive[i]) for i in set(table) | set(archive) if table[i] != archive[i]}
     got = {r.id: (r.table_rows, r.archive_rows) for r in q.orders_reconcile(spark, data_dir("sf0.01")).collect()}
     assert got == want and want
+
+
+def test_approx_distinct_per_store_within_bounds(spark, log_rows):
+    per_store = defaultdict(set)
+    for r in log_rows:
+        if not r["reason"]:
+            per_store[r["ordering_key"]].add(r["rec"][0])
+    got = {r.ordering_key: r.distinct_ids
+           for r in q.approx_distinct_events_per_store(spark, data_dir("sf0.01")).collect()}
+    assert set(got) == set(per_store)
+    for key, ids in per_store.items():
+        n = len(ids)
+        assert abs(got[key] - n) <= (1 if n < 20 else 0.05 * n)

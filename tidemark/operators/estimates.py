@@ -1,8 +1,9 @@
 """Approximate and statistical views of the message log.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), which
-merges fixed-size register sets map-side, so memory per group does not grow
-with the data. Quantiles use Spark's Greenwald-Khanna summaries
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``),
+which merge fixed-size register sets map-side, so memory per group does not
+grow with the data; with 2^k registers the relative standard error is about
+1.04 / sqrt(2^k). Small groups stay in the sketch's exact list mode. Quantiles use Spark's Greenwald-Khanna summaries
 (``percentile_approx``), whose rank error is 1 / accuracy.
 """
 
@@ -18,18 +19,30 @@ from pyspark.sql import functions as F
 from tidemark.functions.times import HOUR_MS, MINUTE_MS, as_utc, floor_ms, millis_to_timestamp, utc_date
 
 
-def approx_distinct_ids_per_hour(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct decoded ids per event-time hour (relative std. error rsd)."""
+def distinct_estimate(value, lg_k: int) -> F.Column:
+    """Estimated number of distinct values with a 2^lg_k-register HLL sketch.
+
+    The sketch skips empty strings, so every value gets the same prefix
+    first; that keeps values distinct and counts the empty id as one value.
+    """
+    tagged = F.concat(F.lit("v:"), value)
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(tagged, lg_k))).cast("long")
+
+
+def approx_distinct_ids_per_hour(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct decoded ids per event-time hour (about 0.8% relative error)."""
     hour = millis_to_timestamp(floor_ms(F.col("event_ms"), HOUR_MS)).alias("hour_start")
-    return events.groupBy(hour).agg(F.approx_count_distinct("id", rsd).alias("distinct_ids"))
+    return events.groupBy(hour).agg(distinct_estimate(F.col("id"), lg_k).alias("distinct_ids"))
 
 
-def approx_distinct_ids_total(events: DataFrame, rsd: float = 0.004) -> DataFrame:
-    return events.agg(F.approx_count_distinct("id", rsd).alias("distinct_ids"))
+def approx_distinct_ids_total(events: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct decoded ids in the whole log (about 0.4% relative error)."""
+    return events.agg(distinct_estimate(F.col("id"), lg_k).alias("distinct_ids"))
 
 
-def approx_distinct_per_store(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    return events.groupBy("ordering_key").agg(F.approx_count_distinct("id", rsd).alias("distinct_ids"))
+def approx_distinct_per_store(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct decoded ids per store (about 0.8% relative error)."""
+    return events.groupBy("ordering_key").agg(distinct_estimate(F.col("id"), lg_k).alias("distinct_ids"))
 
 
 def lateness_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:

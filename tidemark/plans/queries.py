@@ -182,7 +182,7 @@ def orders_once_per_message(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- approximate and statistical -------------------------------------------
 
 def approx_distinct_ids_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct event ids per event-time hour (HyperLogLog++)."""
+    """Estimated distinct event ids per event-time hour (HLL sketches)."""
     return est.approx_distinct_ids_per_hour(_valid(spark, tables_dir))
 
 
