@@ -108,9 +108,9 @@ def _changelog_writer(out_dir: str):
 
 
 def start_type_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                      trigger: str = "1 minute") -> StreamingQuery:
+                      trigger: str = "1 minute", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running valid-row counts per type; each micro-batch logs the types it changed."""
-    valid = valid_stream(spark, source).where(F.col("reason").isNull())
+    valid = valid_stream(spark, source, max_files_per_trigger).where(F.col("reason").isNull())
     counts = valid.groupBy("type").agg(F.count(F.lit(1)).alias("rows"))
     return _start(counts, checkpoint, trigger, mode="update", fn=_changelog_writer(out_dir))
 
@@ -120,9 +120,10 @@ def read_type_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_order_counter(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                        trigger: str = "1 minute") -> StreamingQuery:
+                        trigger: str = "1 minute", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Live count of valid ORDER rows, the number the orders table would show."""
-    valid = valid_stream(spark, source).where(F.col("reason").isNull() & (F.col("type_code") == 0))
+    valid = valid_stream(spark, source, max_files_per_trigger).where(
+        F.col("reason").isNull() & (F.col("type_code") == 0))
     counts = valid.groupBy(F.lit("ORDER").alias("type")).agg(F.count(F.lit(1)).alias("order_count"))
     return _start(counts, checkpoint, trigger, mode="update", fn=_changelog_writer(out_dir))
 
@@ -134,9 +135,9 @@ def read_order_counter(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_quarantine_rates(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                           trigger: str = "1 minute") -> StreamingQuery:
+                           trigger: str = "1 minute", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running counts of unusable messages per publish hour and reason."""
-    bad = valid_stream(spark, source).where(F.col("reason").isNotNull())
+    bad = valid_stream(spark, source, max_files_per_trigger).where(F.col("reason").isNotNull())
     hour = floor_ms(F.col("publish_ms"), 60 * MINUTE_MS).alias("hour_ms")
     counts = bad.groupBy(hour, "reason").agg(F.count(F.lit(1)).alias("rows"))
     return _start(counts, checkpoint, trigger, mode="update", fn=_changelog_writer(out_dir))
@@ -148,9 +149,9 @@ def read_quarantine_rates(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_first_seen(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                     trigger: str = "1 minute") -> StreamingQuery:
+                     trigger: str = "1 minute", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per decoded id, its earliest-arriving row; state is never expired."""
-    valid = valid_stream(spark, source).where(F.col("reason").isNull())
+    valid = valid_stream(spark, source, max_files_per_trigger).where(F.col("reason").isNull())
     first = valid.groupBy("id").agg(F.min(F.struct("publish_time", "message_id", "type")).alias("f"))
     return _start(first.select("id", "f.publish_time", "f.message_id", "f.type"), checkpoint, trigger,
                   mode="update", fn=_changelog_writer(out_dir))
@@ -161,21 +162,22 @@ def read_first_seen(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_dedup_messages(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                         trigger: str = "1 minute", horizon: str = "10 minutes") -> StreamingQuery:
+                         trigger: str = "1 minute", horizon: str = "10 minutes",
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Pass each message id once; an id's state expires `horizon` after its publish time.
 
     Redeliveries repeat publish_time, so a copy always falls inside the horizon.
     The file sink commits each micro-batch exactly once.
     """
-    log = read_message_stream(spark, source)
+    log = read_message_stream(spark, source, max_files_per_trigger)
     once = log.withWatermark("publish_time", horizon).dropDuplicatesWithinWatermark(["message_id"])
     return _start(once, checkpoint, trigger, fmt="parquet", path=out_dir)
 
 
 def start_publish_rate(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                       trigger: str = "1 minute") -> StreamingQuery:
+                       trigger: str = "1 minute", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per micro-batch, rows per publish minute and store; minutes and stores are merged on read."""
-    log = read_message_stream(spark, source)
+    log = read_message_stream(spark, source, max_files_per_trigger)
     minute = floor_ms(F.unix_millis(F.col("publish_time")), MINUTE_MS)
     return _start(log.select(minute.alias("minute_ms"), "ordering_key"), checkpoint, trigger,
                   fn=_partial_rate_writer(out_dir))
@@ -211,25 +213,28 @@ class ExactlyOnceOrders:
 
 
 def start_orders_exactly_once(spark: SparkSession, source: str, table: str, checkpoint: str,
-                              trigger: str = "1 minute") -> StreamingQuery:
+                              trigger: str = "1 minute", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """ORDER rows keyed by message id, deduplicated in the stream's state and against the table."""
     require_table(spark, table)
     ck = require_text(checkpoint, "checkpoint").rstrip("/")
-    valid = valid_stream(spark, source).where(F.col("reason").isNull() & (F.col("type_code") == 0))
+    valid = valid_stream(spark, source, max_files_per_trigger).where(
+        F.col("reason").isNull() & (F.col("type_code") == 0))
     rows = valid.dropDuplicates(["message_id"]).select(
         "message_id", "id", iso_millis(F.col("timestamp")).alias("timestamp"))
     return _start(rows, f"{ck}/query", trigger, fn=ExactlyOnceOrders(table, f"{ck}/commits"))
 
 
 def start_store_sessions(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                         gap: str = "30 minutes", trigger: str = "1 minute") -> StreamingQuery:
+                         gap: str = "30 minutes", trigger: str = "1 minute",
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Activity sessions per store in event time, closed after `gap` of silence.
 
     Spark's session windows merge events closer than the gap; a session is
     emitted once the watermark (event time minus the gap) passes its end.
     Repeats of a message id within the watermark count once.
     """
-    valid = valid_stream(spark, source).where(F.col("reason").isNull() & F.col("ordering_key").isNotNull())
+    valid = valid_stream(spark, source, max_files_per_trigger).where(
+        F.col("reason").isNull() & F.col("ordering_key").isNotNull())
     sessions = (valid.withWatermark("event_time", gap)
                 .dropDuplicatesWithinWatermark(["message_id"])
                 .groupBy("ordering_key", F.session_window("event_time", gap).alias("s"))
