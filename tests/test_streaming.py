@@ -190,3 +190,18 @@ def test_stream_quarantine_rates_equal_batch(spark):
     got = sorted(tuple(r) for r in sq.stream_quarantine_rates(spark, data_dir("sf0.001")).collect())
     want = sorted(tuple(r) for r in q.quarantine_by_hour(spark, data_dir("sf0.001")).collect())
     assert got == want and want
+
+
+def test_stream_dedup_and_first_seen_equal_batch(spark):
+    from conftest import data_dir
+    from tidemark.plans import queries as q
+    from tidemark.streaming import queries as sq
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.select("message_id", "publish_time", "ordering_key", "data").collect()),
+                      key=repr)
+    assert rows(sq.stream_dedup_messages(spark, data_dir("sf0.001"))) == rows(
+        q.first_message_per_id(spark, data_dir("sf0.001")))
+    got = sorted(tuple(r) for r in sq.stream_first_seen_events(spark, data_dir("sf0.001")).collect())
+    want = sorted(tuple(r) for r in q.first_seen_events(spark, data_dir("sf0.001")).collect())
+    assert got == want
