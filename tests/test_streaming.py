@@ -205,3 +205,13 @@ def test_stream_dedup_and_first_seen_equal_batch(spark):
     got = sorted(tuple(r) for r in sq.stream_first_seen_events(spark, data_dir("sf0.001")).collect())
     want = sorted(tuple(r) for r in q.first_seen_events(spark, data_dir("sf0.001")).collect())
     assert got == want
+
+
+def test_stream_counters_equal_batch_on_real_log(spark):
+    from conftest import data_dir
+    from tidemark.plans import queries as q
+    from tidemark.streaming import queries as sq
+    d = data_dir("sf0.001")
+    assert sorted(tuple(r) for r in sq.stream_type_counts(spark, d).collect()) == sorted(
+        tuple(r) for r in q.type_counts(spark, d).collect())
+    assert sq.stream_order_counter(spark, d).first().order_count == q.order_message_count(spark, d).first().order_count
