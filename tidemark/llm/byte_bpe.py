@@ -17,7 +17,7 @@ from __future__ import annotations
 import base64
 import heapq
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cache, lru_cache
 
 import numpy as np
@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.texts import chunks
+
 ENCODED = "struct<ids:binary,piece_ends:binary>"
 
 # Symbols. A space or other white space right before a visible character is LAST_SPACE or LAST_WHITE;
@@ -39,8 +41,8 @@ SHORT_ENDINGS, LONG_ENDINGS = "stmd", ("re", "ve", "ll")
 
 # Pieces that a worker's cache holds before it starts anew.
 CACHED_PIECES = 800_000
-# Code points scanned at once, and the length of a block of them.
-CHUNK, BLOCK = 1_000_000, 256
+# Code points in a block of the scan.
+BLOCK = 256
 
 
 def _step(state: int, symbol: int) -> tuple[int, bool]:
@@ -152,20 +154,6 @@ def parse_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
 
-def chunks(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    """The texts in lists of about CHUNK code points; a longer text makes a list of its own."""
-    held, size = [], 0
-    for text in texts:
-        text = text or ""
-        if held and size + len(text) > CHUNK:
-            yield held
-            held, size = [], 0
-        held.append(text)
-        size += len(text)
-    if held:
-        yield held
-
-
 class Codec:
     """Encodes and decodes texts by one table of ranks, with a bounded cache of merged pieces."""
 

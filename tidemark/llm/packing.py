@@ -30,13 +30,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.texts import chunks
 from tidemark.sources.tables import cut_lineage
 
 LENGTH = 4096
 END_ID = 1
 FAN_IN = 8
 SHARD_PIECES = 50_000
-CACHED_WORDS = 800_000
+CACHED_WORDS = 600_000
 
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
@@ -68,9 +69,13 @@ class WordEncoder:
         coded = self.tokenizer.encode_batch([word.decode() for word in words], add_special_tokens=False)
         self.ids.update((word, np.array(one.ids, "<u4").tobytes()) for word, one in zip(words, coded))
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [(text or "").encode().lower().split() for text in texts]
+        for chunk in chunks(texts):
+            yield from self._encode_chunk(chunk)
+
+    def _encode_chunk(self, texts: list[str]) -> list[bytes]:
+        split = [text.encode().lower().split() for text in texts]
         ids = self.ids
         if len(ids) > CACHED_WORDS:
             ids.clear()
