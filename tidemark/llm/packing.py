@@ -20,6 +20,7 @@ table packs into no sequence.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -37,7 +38,7 @@ LENGTH = 4096
 END_ID = 1
 FAN_IN = 8
 SHARD_PIECES = 50_000
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_200_000
 
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
@@ -55,15 +56,12 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.ids: dict[bytes, bytes] = {}
 
-    def _encode_letters(self, words: list[bytes]) -> None:
-        """Words of the letters a to z: the tokenizer takes each as one unit, so many go into one text."""
-        for at in range(0, len(words), 1000):
-            part = words[at:at + 1000]
-            coded = self.tokenizer.encode(b" ".join(part).decode(), add_special_tokens=False)
-            ids = np.array(coded.ids, "<u4")
-            ends = np.array([end for _, end in coded.offsets])
-            cuts = np.searchsorted(ends, np.cumsum([len(word) + 1 for word in part]) - 1, side="right").tolist()
-            self.ids.update((word, ids[a:b].tobytes()) for word, a, b in zip(part, [0, *cuts], cuts))
+    def _encode_letters(self, words: set[bytes]) -> None:
+        """Words of the letters a to z only: one unit each, with nothing to normalise or split."""
+        tokenize = self.tokenizer.model.tokenize
+        for word in words:
+            ids = [token.id for token in tokenize(word.decode())]
+            self.ids[word] = struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_others(self, words: list[bytes]) -> None:
         coded = self.tokenizer.encode_batch([word.decode() for word in words], add_special_tokens=False)
@@ -83,7 +81,7 @@ class WordEncoder:
         # A full stop or comma after a letter is a unit of its own.
         marked = {word for word in new if word[-1:] in (b".", b",") and word[:-1].isalpha()}
         plain = {word for word in new if word.isalpha()} | {word[:-1] for word in marked}
-        self._encode_letters(sorted(plain.difference(ids)))
+        self._encode_letters(plain.difference(ids))
         self._encode_others(sorted({b".", b",", *(new - marked - plain)}.difference(ids)))
         ids.update((word, ids[word[:-1]] + ids[word[-1:]]) for word in marked)
         return [b"".join(map(ids.__getitem__, words)) for words in split]
