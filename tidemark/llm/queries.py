@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, packing, quality_rules, secret_scan, token_counts
+from tidemark.llm import byte_bpe, packing, quality_rules, secret_scan, simhash, token_counts
 from tidemark.sources.tables import read_table
 
 
@@ -70,3 +70,9 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, _digest(listed(of("assign", "access", "hex"))).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of each text, in hexadecimal, and the least doc_id of its near-duplicates."""
+    return simhash.near_duplicates(documents(spark, tables_dir)).select(
+        "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
