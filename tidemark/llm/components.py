@@ -22,7 +22,8 @@ def components(edges: DataFrame) -> DataFrame:
     is linked to the least of its component alone. A node's neighbours are never
     gathered in one place.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
+    edges = cut_lineage(edges.distinct())
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
