@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import chunks
+from tidemark.llm.texts import chunks, replacing
 from tidemark.sources.tables import cut_lineage
 
 LENGTH = 4096
@@ -165,18 +165,20 @@ def pack(pieces: DataFrame, length: int = LENGTH, shard_pieces: int = SHARD_PIEC
     `pieces` needs a column `length` of at most `length` tokens. Its rows are
     materialised once, as they are both counted and packed.
     """
+    columns = pieces.columns
     pieces = cut_lineage(pieces.select(F.struct("*").alias("row"), F.col("length").cast("long").alias("length")))
     shards = max(1, -(-pieces.count() // shard_pieces))
     # Rows of equal content are spread by a number of their own, not by a hash of what they hold.
     numbered = pieces.withColumn("sequence_id", F.monotonically_increasing_id())
     rows = numbered.select("row", "length", F.pmod(F.xxhash64("sequence_id"), F.lit(shards)).alias("shard"),
                            "sequence_id", F.lit(0).cast("long").alias("offset"), F.lit(True).alias("is_open"))
-    place, final = rows.schema, None
+    schema, final = rows.schema, None
     while True:
-        placed = cut_lineage(rows.groupBy("shard").applyInArrow(_placer(length), place))
+        placed = cut_lineage(rows.groupBy("shard").applyInArrow(_placer(length), schema))
         if shards == 1:
             final = placed if final is None else final.unionByName(placed)
-            return final.select("row.*", "sequence_id", "offset")
+            place = F.struct("sequence_id", "offset")
+            return final.select(*replacing("row", columns, place, ["sequence_id", "offset"]))
         closed = placed.where(~F.col("is_open"))
         final = closed if final is None else final.unionByName(closed)
         shards = -(-shards // FAN_IN)

@@ -104,8 +104,12 @@ def passes(policy: str = "default", failed: str = "failed") -> Column:
 
 
 def apply_policy(ledger: DataFrame, policy: str = "default") -> DataFrame:
-    """The input rows that a policy keeps, with their own columns only."""
-    return ledger.where(passes(policy)).select("row.*")
+    """The input rows that a policy keeps, with their own columns only.
+
+    Rejected rows explode to nothing. A filter would move below the measurements,
+    which would then be computed anew for every place that names them.
+    """
+    return ledger.select(F.explode(F.when(passes(policy), F.array("row"))).alias("row")).select("row.*")
 
 
 def ablation(ledger: DataFrame, policy: str = "default") -> DataFrame:

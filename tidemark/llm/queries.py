@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, packing, quality_rules, secret_scan, simhash, token_counts
+from tidemark.llm import (block_dedup, byte_bpe, packing, quality_rules, secret_scan, simhash, suffix_dedup,
+                          token_counts)
 from tidemark.sources.tables import read_table
 
 
@@ -76,3 +77,15 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of each text, in hexadecimal, and the least doc_id of its near-duplicates."""
     return simhash.near_duplicates(documents(spark, tables_dir)).select(
         "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def texts_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text without the 50-byte strings that an earlier document has."""
+    return suffix_dedup.without_repeats(documents(spark, tables_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", _digest(F.col("kept")).alias("kept_sha256"))
+
+
+def texts_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text's words without the 50-word passages that an earlier document has."""
+    return block_dedup.without_repeats(documents(spark, tables_dir)).select(
+        "doc_id", "n_words", "n_removed", _digest(F.col("kept")).alias("kept_sha256"))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 # Code points handled at once: enough for array operations to pay, little enough for a task's memory.
 CHUNK = 1_000_000
 
@@ -20,3 +23,19 @@ def chunks(texts: Iterable[str | None]) -> Iterator[list[str]]:
         size += len(text)
     if held:
         yield held
+
+
+def replacing(row: str, columns: list[str], result: Column, names: list[str]) -> list[Column]:
+    """The columns of a struct column `row`, then those of a result; the result's take the place of equal names."""
+    return [*(F.col(row)[name].alias(name) for name in columns if name not in names), *(result[name].alias(name) for name in names)]
+
+
+def without_repeats(docs: DataFrame, spans: DataFrame, cut: Column, names: list[str]) -> DataFrame:
+    """The documents with what `cut` makes of `row.text` and the `spans` found for their doc_id.
+
+    Rows without a doc_id have no spans.
+    """
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    keyed = rows.where("doc_id is not null").join(spans, "doc_id", "left")
+    unkeyed = rows.where("doc_id is null").withColumn("spans", F.lit(None).cast("array<binary>"))
+    return keyed.unionByName(unkeyed).select("row", cut.alias("cut")).select(*replacing("row", docs.columns, F.col("cut"), names))
