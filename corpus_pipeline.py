@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts what an earlier document has too; characters cut in two go as a whole, and so do emptied documents."""
-    cut = suffix_dedup.without_repeats(docs, as_text=True)
+    cut = suffix_dedup.without_repeats(docs.drop("n_chars"), as_text=True)
     cut = cut.where("n_removed = 0 or kept <> ''")
     return _with_text(cut, F.when(F.col("text").isNotNull(), F.col("kept"))).select(*docs.columns)
 

@@ -66,7 +66,7 @@ def repeats(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_chunks(batches):
             columns = [[], [], [], []]
-            for key, text, found in rows:
+            for key, text, found, *_ in rows:
                 blocks = block_hashes(text, block)
                 hits = np.append(0, np.cumsum(is_found(blocks, found)))
                 if len(blocks) <= block:
@@ -104,7 +104,8 @@ def repeats(docs: DataFrame, block: int = BLOCK) -> DataFrame:
         return packed_spans(owner[first], start[first], start[last] + 2 * block)
 
     shared = shared_keys(docs, lambda text: _keys(text, block))
-    sent = docs.join(shared, "doc_id").select("doc_id", "text", "found").mapInArrow(
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    sent = docs.join(shared, "doc_id").select("doc_id", "text", "found", *others).mapInArrow(
         send, "task int, docs binary, starts binary, sizes binary, passages binary")
     return spans_by_document(sent.groupBy("task").applyInArrow(extend, "doc_id long, spans binary"))
 
@@ -124,6 +125,5 @@ def without_repeats(docs: DataFrame, block: int = BLOCK) -> DataFrame:
             rows.append((b" ".join(words).decode(), n, n - len(words)))
         return pd.DataFrame(rows, columns=["kept", "n_words", "n_removed"])
 
-    spans = repeats(docs.select("doc_id", "text"), block)
     cut_udf = F.pandas_udf(cut, "kept string, n_words long, n_removed long")
-    return texts.without_repeats(docs, spans, cut_udf("row.text", "spans"), ["kept", "n_words", "n_removed"])
+    return texts.without_repeats(docs, lambda rows: repeats(rows, block), cut_udf("text", "spans"), ["kept", "n_words", "n_removed"])

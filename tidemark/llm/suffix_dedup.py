@@ -133,7 +133,7 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_chunks(batches):
             parts = []
-            for key, text, found in rows:
+            for key, text, found, *_ in rows:
                 raw = text.encode()
                 keys, starts, ends = stretches(np.frombuffer(raw, np.uint8), length)
                 shared = np.flatnonzero(is_found(keys, found))
@@ -158,7 +158,8 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                               unpacked(table["starts"], np.uint32).astype(np.int64), length)
 
     shared = shared_keys(docs, lambda text: stretches(np.frombuffer(text.encode(), np.uint8), length)[0])
-    sent = docs.join(shared, "doc_id").select("doc_id", "text", "found").mapInArrow(
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    sent = docs.join(shared, "doc_id").select("doc_id", "text", "found", *others).mapInArrow(
         send, "task int, docs binary, starts binary, sizes binary, strings binary")
     return spans_by_document(sent.groupBy("task").applyInArrow(compare, "doc_id long, spans binary"))
 
@@ -177,6 +178,5 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False
             rows.append((kept.decode(errors="ignore") if as_text else kept, len(raw), len(raw) - len(kept), len(gone)))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    spans = repeats(docs.select("doc_id", "text"), length)
     cut_udf = F.pandas_udf(cut, f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
-    return texts.without_repeats(docs, spans, cut_udf("row.text", "spans"), ["kept", "n_bytes", "n_removed", "n_spans"])
+    return texts.without_repeats(docs, lambda rows: repeats(rows, length), cut_udf("text", "spans"), ["kept", "n_bytes", "n_removed", "n_spans"])

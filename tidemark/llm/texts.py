@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +30,17 @@ def replacing(row: str, columns: list[str], result: Column, names: list[str]) ->
     return [*(F.col(row)[name].alias(name) for name in columns if name not in names), *(result[name].alias(name) for name in names)]
 
 
-def without_repeats(docs: DataFrame, spans: DataFrame, cut: Column, names: list[str]) -> DataFrame:
-    """The documents with what `cut` makes of `row.text` and the `spans` found for their doc_id.
+def without_repeats(docs: DataFrame, find: Callable[[DataFrame], DataFrame], cut: Column, names: list[str]) -> DataFrame:
+    """The documents with what `cut` makes of `text` and the `spans` that `find` reports for their doc_id.
 
-    Rows without a doc_id have no spans.
+    Rows without a doc_id have no spans. `find` joins the very frame that is joined
+    here, all columns included, so Spark moves the texts once for both joins.
     """
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    keyed = rows.where("doc_id is not null").join(spans, "doc_id", "left")
-    unkeyed = rows.where("doc_id is null").withColumn("spans", F.lit(None).cast("array<binary>"))
-    return keyed.unionByName(unkeyed).select("row", cut.alias("cut")).select(*replacing("row", docs.columns, F.col("cut"), names))
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    plain = docs.select("doc_id", "text", *(F.col(f"`{name}`").alias(f"other_{i}") for i, name in enumerate(others)))
+    keyed = plain.where("doc_id is not null")
+    unkeyed = plain.where("doc_id is null").withColumn("spans", F.lit(None).cast("array<binary>"))
+    rows = keyed.join(find(keyed), "doc_id", "left").unionByName(unkeyed).withColumn("cut", cut)
+    place = {"doc_id": "doc_id", "text": "text"} | {name: f"other_{i}" for i, name in enumerate(others)}
+    return rows.select(*(F.col(place[name]).alias(name) for name in docs.columns if name not in names),
+                       *(F.col("cut")[name].alias(name) for name in names))
