@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -131,6 +132,7 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     tasks = task_count(docs)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=3).compress
         for rows in in_chunks(batches):
             parts = []
             for key, text, found, *_ in rows:
@@ -148,12 +150,12 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield pa.record_batch([
                     pa.array(task[groups]), packed(np.array(owner, np.int64), groups), packed(np.array(start, np.uint32), groups),
                     packed(np.array(list(map(len, strings)), np.uint32), groups),
-                    pa.array([b"".join(strings[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                    pa.array([compress(b"".join(strings[a:b])) for a, b in zip(cuts, cuts[1:])], pa.binary())],
                     ["task", "docs", "starts", "sizes", "strings"])
 
     def compare(table: pa.Table) -> pa.Table:
         ends = np.cumsum(unpacked(table["sizes"], np.uint32), dtype=np.int64).tolist()
-        joined = b"".join(table["strings"].to_pylist())
+        joined = b"".join(map(zstandard.ZstdDecompressor().decompress, table["strings"].to_pylist()))
         return repeated_spans([joined[a:b] for a, b in zip([0, *ends], ends)], unpacked(table["docs"], np.int64),
                               unpacked(table["starts"], np.uint32).astype(np.int64), length)
 
