@@ -38,7 +38,7 @@ LENGTH = 4096
 END_ID = 1
 FAN_IN = 8
 SHARD_PIECES = 50_000
-CACHED_WORDS = 1_200_000
+CACHED_WORDS = 500_000
 
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
