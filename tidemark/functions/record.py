@@ -127,6 +127,9 @@ def base64_payload(line: Column) -> Column:
 
 _MASK64 = (1 << 64) - 1
 
+# Unknown groups may lie within each other this deep; deeper ones make a record undecodable.
+MAX_DEPTH = 100
+
 
 def _varint(buf: bytes, pos: int, end: int):
     """Read a varint at pos; returns (value, next_pos) or (None, pos) if broken."""
@@ -149,8 +152,10 @@ def _signed(value: int, bits: int) -> int:
     return value - (1 << bits) if value >> (bits - 1) else value
 
 
-def _skip_group(buf: bytes, pos: int, end: int, field: int):
+def _skip_group(buf: bytes, pos: int, end: int, field: int, depth: int):
     """Skip an unknown group up to its matching end tag; returns next pos or None."""
+    if depth > MAX_DEPTH:
+        return None
     while pos < end:
         key, pos = _varint(buf, pos, end)
         if key is None or key > 0xFFFFFFFF or key >> 3 == 0:
@@ -158,13 +163,13 @@ def _skip_group(buf: bytes, pos: int, end: int, field: int):
         f, wire = key >> 3, key & 7
         if wire == 4:
             return pos if f == field else None
-        pos = _skip_value(buf, pos, end, f, wire)
+        pos = _skip_value(buf, pos, end, f, wire, depth)
         if pos is None:
             return None
     return None
 
 
-def _skip_value(buf: bytes, pos: int, end: int, field: int, wire: int):
+def _skip_value(buf: bytes, pos: int, end: int, field: int, wire: int, depth: int = 0):
     if wire == 0:
         value, pos = _varint(buf, pos, end)
         return None if value is None else pos
@@ -178,7 +183,7 @@ def _skip_value(buf: bytes, pos: int, end: int, field: int, wire: int):
             return None
         return pos + length
     if wire == 3:
-        return _skip_group(buf, pos, end, field)
+        return _skip_group(buf, pos, end, field, depth + 1)
     return None
 
 
@@ -251,6 +256,10 @@ def _decode_batch(payloads: pd.Series) -> pd.DataFrame:
     })
 
 
+# Spark may copy a deterministic function below a filter on its result, and then decodes every payload twice.
+_decode_batch = _decode_batch.asNondeterministic()
+
+
 def spread_for_decoding(df: DataFrame) -> DataFrame:
     """Spread a batch input over all cores before the Python decoder when it has fewer splits.
 

@@ -63,10 +63,10 @@ def archive_files(lines: DataFrame) -> DataFrame:
 
 
 def latest_pane_files(lines: DataFrame) -> DataFrame:
-    """The file with the greatest pane index of each folder and window."""
+    """The files with the greatest pane index of each folder and window; a pane may have several shards."""
     files = archive_files(lines)
-    best = Window.partitionBy("folder", "window_ms").orderBy(F.desc("pane_index"), F.desc("file_name"))
-    return files.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1).drop("_r")
+    best = Window.partitionBy("folder", "window_ms").orderBy(F.desc("pane_index"))
+    return files.withColumn("_r", F.rank().over(best)).where(F.col("_r") == 1).drop("_r")
 
 
 def latest_pane_lines(lines: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def approx_distinct_per_store(events: DataFrame, lg_k: int = 14) -> DataFrame:
 
 def lateness_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of arrival delay (seconds) per UTC day of event time."""
-    delay = (F.col("publish_ms") - F.col("event_ms")) / F.lit(1000.0)
+    delay = (F.unix_micros("publish_time") - F.col("event_ms") * 1000) / F.lit(1_000_000.0)
     q = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)
     return (events.groupBy(utc_date(F.col("event_ms")).alias("day")).agg(q.alias("q"))
             .select("day", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from tidemark.operators import messages as msg
 from tidemark.operators import orders as ords
 from tidemark.operators import reports as rep
 from tidemark.sources.tables import (
-    append_to_table, cut_lineage, require_table, require_text, scratch_path,
+    append_to_table, cut_lineage, require_table, require_text, table_storage,
 )
 
 
@@ -111,15 +112,16 @@ def latest_pane_report_job(spark: SparkSession, lines: DataFrame, table: str, qu
 def replace_table(df: DataFrame, table: str) -> DataFrame:
     """Atomically replace a catalog table's contents with `df`.
 
-    The rows go to a new folder next to the work folder first; the table is
-    then pointed at it in one catalog operation. Reading the table while
+    The rows go to a new folder beside the table's own first, in the table's
+    format; the table is then pointed at it in one catalog operation. Reading the table while
     computing `df` is therefore safe.
     """
     spark = df.sparkSession
     require_table(spark, table)
     cols = spark.table(table).columns
-    target = scratch_path(spark, f"table-{table.replace('.', '_')}")
-    df.select(*cols).write.parquet(target)
+    provider, location = table_storage(spark, table)
+    target = f"{location.rstrip('/')}-{uuid.uuid4().hex[:12]}"
+    df.select(*cols).write.format(provider).save(target)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
     spark.catalog.refreshTable(table)
     return spark.table(table)

@@ -3,7 +3,7 @@
 A message is ``(data BINARY, attributes MAP<STRING,STRING>)`` plus broker
 fields. The log is stored as Parquet files in a folder; the stream jobs read
 it with ``readStream`` (each new file is new input), and backfills append to
-it. Kafka's ``value`` and ``headers`` map to the same two columns.
+it. `messages_of_broker` maps a broker's records to the log's columns.
 """
 
 from __future__ import annotations
@@ -24,6 +24,36 @@ LOG_SCHEMA = T.StructType([
     T.StructField("attributes", T.MapType(T.StringType(), T.StringType())),
 ])
 
+# What Spark's Kafka source gives with headers included.
+BROKER_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
+    T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
+    T.StructField("headers", T.ArrayType(T.StructType([
+        T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())]))),
+])
+
+
+def messages_of_broker(records: DataFrame) -> DataFrame:
+    """Broker records in the log's columns, and `mapped`: whether a record can be one of its rows.
+
+    The id is topic:partition:offset. Headers become attributes: those without a key
+    or value are left out, and the last of equal keys wins. A record without a value,
+    or with a key or header value that is not UTF-8, is not mapped.
+    """
+    headers = F.filter(F.coalesce("headers", F.array().cast(BROKER_SCHEMA["headers"].dataType)),
+                       lambda h: h["key"].isNotNull() & h["value"].isNotNull())
+    rows = records.withColumn("headers", headers)
+    valid = (F.col("value").isNotNull() & F.coalesce(F.is_valid_utf8(F.col("key").cast("string")), F.lit(True))
+             & F.forall("headers", lambda h: F.is_valid_utf8(h["value"].cast("string"))))
+    keys = F.array_distinct(F.transform("headers", lambda h: h["key"]))
+    attributes = F.map_from_arrays(keys, F.transform(keys, lambda key: F.element_at(
+        F.filter("headers", lambda h: h["key"] == key), -1)["value"].cast("string")))
+    return rows.select(
+        F.concat_ws(":", "topic", "partition", "offset").alias("message_id"), F.col("timestamp").alias("publish_time"),
+        F.col("key").cast("string").alias("ordering_key"), F.col("value").alias("data"), attributes.alias("attributes"),
+        valid.alias("mapped"))
+
 
 def read_message_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None,
                         fmt: str = "parquet") -> DataFrame:

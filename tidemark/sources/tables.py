@@ -16,6 +16,7 @@ ARCHIVE_LINES = "archive_lines"
 BACKFILL = "backfill_events"
 LIVE_ORDERS = "live_orders"
 TYPE_REPORTS = "type_reports"
+BROKER_RECORDS = "broker_records"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -60,6 +61,12 @@ def append_to_table(df: DataFrame, table: str) -> None:
     df.select(*target_cols).write.insertInto(table)
 
 
+def table_storage(spark: SparkSession, table: str) -> tuple[str | None, str | None]:
+    """(provider, location) of a catalog table, from its extended description."""
+    info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    return (info.get("Provider") or "").lower() or None, info.get("Location")
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
@@ -113,7 +120,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 __all__ = [
-    "MESSAGES", "ARCHIVE_LINES", "BACKFILL", "LIVE_ORDERS", "TYPE_REPORTS",
+    "MESSAGES", "ARCHIVE_LINES", "BACKFILL", "LIVE_ORDERS", "TYPE_REPORTS", "BROKER_RECORDS",
     "table_path", "read_table", "require_text", "table_exists", "require_table",
-    "append_to_table", "work_dir", "scratch_path", "cut_lineage", "path_exists", "list_names",
+    "append_to_table", "table_storage", "work_dir", "scratch_path", "cut_lineage", "path_exists", "list_names",
 ]

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.times import MINUTE_MS, floor_ms, iso_millis, millis_to_timestamp
 from tidemark.operators.messages import decode_messages
 from tidemark.operators.orders import filter_orders, project_order_rows
-from tidemark.sources.messages import read_message_stream
+from tidemark.sources.messages import BROKER_SCHEMA, messages_of_broker, read_message_stream
 from tidemark.sources.tables import path_exists, require_table, require_text
 from tidemark.streaming.panes import PaneStream
 from tidemark.streaming.sinks import TableAppender, latest_per_key, write_batch
@@ -174,6 +174,22 @@ def start_dedup_messages(spark: SparkSession, source: str, out_dir: str, checkpo
     return _start(once, checkpoint, trigger, fmt="parquet", path=out_dir)
 
 
+def start_broker_ingest(records: DataFrame, log_dir: str, quarantine_dir: str, checkpoint: str,
+                        trigger: str = "1 minute") -> StreamingQuery:
+    """Land a stream of broker records in the message log, each topic, partition and offset once.
+
+    `records` has the columns of Spark's Kafka source. Records that cannot be mapped
+    go to the quarantine folder, in the log's columns too.
+    """
+    def write(batch_df: DataFrame, batch_id: int) -> None:
+        mapped = messages_of_broker(batch_df)
+        write_batch(mapped.where("mapped").drop("mapped"), log_dir, batch_id)
+        write_batch(mapped.where("not mapped").drop("mapped"), quarantine_dir, batch_id)
+
+    once = records.select(*BROKER_SCHEMA.names).dropDuplicates(["topic", "partition", "offset"])
+    return _start(once, checkpoint, trigger, fn=write)
+
+
 def start_publish_rate(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                        trigger: str = "1 minute", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per micro-batch, rows per publish minute and store; minutes and stores are merged on read."""

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.sources.tables import MESSAGES, scratch_path, table_path
+from tidemark.sources.messages import BROKER_SCHEMA
+from tidemark.sources.tables import BROKER_RECORDS, MESSAGES, scratch_path, table_path
 from tidemark.streaming import jobs
 from tidemark.streaming.panes import read_once_archive, read_pane_archive
 
@@ -73,6 +74,14 @@ def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "message_id", "publish_time", "ordering_key", "data", "attributes")
 
 
+def broker_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message log that a stream of broker records builds."""
+    run = scratch_path(spark, "broker-ingest")
+    records = spark.readStream.schema(BROKER_SCHEMA).parquet(single_file_glob(table_path(tables_dir, BROKER_RECORDS)))
+    _run(jobs.start_broker_ingest(records, f"{run}/log", f"{run}/quarantine", f"{run}/checkpoint", trigger="availableNow"))
+    return spark.read.parquet(f"{run}/log").drop("batch_id")
+
+
 def stream_publish_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages and stores per minute of arrival, from a stream over the log."""
     run = scratch_path(spark, "publish-rate")
