@@ -40,7 +40,9 @@ WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x20
 SHORT_ENDINGS, LONG_ENDINGS = "stmd", ("re", "ve", "ll")
 
 # Pieces that a worker's cache holds before it starts anew.
-CACHED_PIECES = 800_000
+CACHED_PIECES = 400_000
+# Bytes up to which a piece is merged by looking through its pairs.
+SHORT_PIECE = 64
 # Code points in a block of the scan.
 BLOCK = 256
 
@@ -126,6 +128,27 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of one piece: the adjacent pair of lowest rank merges first, the leftmost of equals."""
     if piece in ranks:
         return [ranks[piece]]
+    return (_merge_short if len(piece) <= SHORT_PIECE else _merge_long)(piece, ranks)
+
+
+def _merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Looks through all pairs for each merge, which is quickest for a word."""
+    none = len(ranks) << 8
+    parts = [piece[i:i + 1] for i in range(len(piece))]
+    pairs = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
+    while pairs and (low := min(pairs)) < none:
+        at = pairs.index(low)
+        parts[at] += parts.pop(at + 1)
+        del pairs[at]
+        if at:
+            pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
+        if at < len(pairs):
+            pairs[at] = ranks.get(parts[at] + parts[at + 1], none)
+    return [ranks[part] for part in parts]
+
+
+def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Keeps the pairs in a queue, so that time grows little faster than the piece."""
     n = len(piece)
     ends, before = list(range(1, n + 1)), list(range(-1, n - 1))  # of the part that starts at each byte
     queue = [(ranks[piece[i:i + 2]], i, i + 2) for i in range(n - 1) if piece[i:i + 2] in ranks]
@@ -177,7 +200,7 @@ class Codec:
         rows, begin, offset = [], 0, 0
         for end, stop in zip(np.searchsorted(starts, breaks).tolist(), breaks.tolist()):
             ends = np.append(starts[begin + 1:end], stop)[:end - begin] - offset
-            rows.append((b"".join(map(merged.__getitem__, pieces[begin:end])), ends))
+            rows.append((b"".join(map(merged.__getitem__, pieces[begin:end])), ends.astype("<i4")))
             begin, offset = end + 1, stop + 1
         return rows
 
@@ -202,7 +225,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", into: str = "to
         for batch in texts:
             rows = [row for texts in chunks(batch) for row in codec.encode(texts)]
             yield pd.DataFrame({"ids": [ids for ids, _ in rows],
-                                "piece_ends": [ends.astype("<i4").tobytes() for _, ends in rows]})
+                                "piece_ends": [ends.tobytes() for _, ends in rows]})
 
     return docs.withColumn(into, run(F.col(text)))
 
