@@ -22,13 +22,13 @@ from functools import cache, lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.texts import chunks
 
-ENCODED = "struct<ids:binary,piece_ends:binary>"
-
 # Symbols. A space or other white space right before a visible character is LAST_SPACE or LAST_WHITE;
 # an apostrophe before a contraction's one or two letters is SHORT or LONG; BREAK parts two texts.
 LETTER, NUMBER, OTHER, WHITE, LAST_SPACE, LAST_WHITE, SHORT, LONG, BREAK = range(9)
@@ -214,20 +214,33 @@ def _codec(path: str) -> Codec:
         return Codec(parse_ranks(lines.read()))
 
 
-def encode(docs: DataFrame, ranks_path: str, text: str = "text", into: str = "tokens") -> DataFrame:
-    """The rows with a struct column: `ids` and, as signed 32-bit integers, `piece_ends`.
+def encode(docs: DataFrame, ranks_path: str, text: str = "text", into: str = "tokens", decoded: bool = False) -> DataFrame:
+    """The rows with a struct column: `ids`, `piece_ends` (signed 32-bit integers) and, if asked for, `decoded`.
 
-    `ranks_path` is a rank file that every executor can open.
+    `decoded` holds the bytes that the ids stand for, to verify an encoding in the same
+    pass. `ranks_path` is a rank file that every executor can open. Results leave a task
+    after every few texts.
     """
-    @F.pandas_udf(ENCODED)
-    def run(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = _codec(ranks_path)
-        for batch in texts:
-            rows = [row for texts in chunks(batch) for row in codec.encode(texts)]
-            yield pd.DataFrame({"ids": [ids for ids, _ in rows],
-                                "piece_ends": [ends.tobytes() for _, ends in rows]})
+    rest = docs.drop(into)
+    place = rest.columns.index(text)
 
-    return docs.withColumn(into, run(F.col(text)))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(ranks_path)
+        for batch in batches:
+            at = 0
+            for texts in chunks(value.as_py() for value in batch.column(place)):
+                ids, ends = zip(*codec.encode(texts))
+                columns = {"ids": pa.array(ids, pa.binary()), "piece_ends": pa.array([e.tobytes() for e in ends], pa.binary())}
+                if decoded:
+                    columns["decoded"] = pa.array(map(codec.decode, ids), pa.binary())
+                part = batch.slice(at, len(texts))
+                yield pa.record_batch([*part.columns, pa.StructArray.from_arrays(list(columns.values()), list(columns))],
+                                      [*rest.columns, into])
+                at += len(texts)
+
+    fields = ["ids", "piece_ends", *["decoded"] * decoded]
+    return rest.mapInArrow(run, T.StructType([*rest.schema, T.StructField(into, T.StructType(
+        [T.StructField(name, T.BinaryType()) for name in fields]))]))
 
 
 def decode(rows: DataFrame, ranks_path: str, ids: str = "ids", into: str = "decoded") -> DataFrame:

@@ -46,10 +46,10 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids of each text by the multilingual byte-level vocabulary, and the bytes that they decode to."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    coded = byte_bpe.encode(documents(spark, tables_dir), ranks).select("doc_id", "tokens.ids")
-    return byte_bpe.decode(coded, ranks).select(
-        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
-        _digest(F.col("ids")).alias("ids_sha256"), _digest(F.col("decoded")).alias("decoded_sha256"))
+    coded = byte_bpe.encode(documents(spark, tables_dir), ranks, decoded=True)
+    return coded.select(
+        "doc_id", F.floor(F.octet_length("tokens.ids") / 4).alias("n_tokens"),
+        _digest(F.col("tokens.ids")).alias("ids_sha256"), _digest(F.col("tokens.decoded")).alias("decoded_sha256"))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
