@@ -222,7 +222,8 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", into: str = "to
     after every few texts.
     """
     rest = docs.drop(into)
-    place = rest.columns.index(text)
+    names = rest.columns
+    place = names.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks_path)
@@ -235,7 +236,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", into: str = "to
                     columns["decoded"] = pa.array(map(codec.decode, ids), pa.binary())
                 part = batch.slice(at, len(texts))
                 yield pa.record_batch([*part.columns, pa.StructArray.from_arrays(list(columns.values()), list(columns))],
-                                      [*rest.columns, into])
+                                      [*names, into])
                 at += len(texts)
 
     fields = ["ids", "piece_ends", *["decoded"] * decoded]
