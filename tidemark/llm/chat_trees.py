@@ -76,10 +76,12 @@ def best_paths(messages: DataFrame, top: int = 1) -> DataFrame:
         jumps.append(further.select("conv_id", "message_id", "up"))
         above = known.select("conv_id", F.col("message_id").alias("up"), F.col("up").alias("next"),
                              F.col("total").alias("more"), F.col("depth").alias("higher"))
-        known = cut_lineage(known.join(above, ["conv_id", "up"], "left").select(
+        # Messages that know their root take no part in further rounds.
+        joined = known.where("up is not null").join(above, ["conv_id", "up"], "left").select(
             "conv_id", "message_id", F.col("next").alias("up"),
             (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("higher", F.lit(0))).alias("depth")))
+            (F.col("depth") + F.coalesce("higher", F.lit(0))).alias("depth"))
+        known = cut_lineage(joined.unionByName(known.where("up is null")))
     parents = messages.select("conv_id", F.col("parent_id").alias("message_id"))
     order = Window.partitionBy("conv_id").orderBy(F.desc("total"), F.desc("depth"), "message_id")
     path = (known.where("up is null").join(parents, ["conv_id", "message_id"], "left_anti")
