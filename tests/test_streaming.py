@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.record import encode_record
 from tidemark.functions.times import iso_millis
 from tidemark.operators import panes
+from tidemark.operators.archive import orders_from_archive, window_type_counts
 from tidemark.operators.messages import valid_events
+from tidemark.plans.jobs import read_archive_files
 from tidemark.sources.messages import LOG_SCHEMA
 from tidemark.streaming import jobs
 from tidemark.streaming.panes import read_once_archive, read_pane_archive
@@ -151,36 +153,52 @@ def test_table_appender_resumes_without_repeats(spark, tmp_path):
     assert sorted(r.id for r in spark.table(name).collect()) == ["a", "a", "b", "b"]
 
 
-def test_stream_over_real_log_matches_replay(spark, tmp_path):
+def test_stream_cut_within_minutes_matches_replay(spark, tmp_path):
     import pyarrow.parquet as pq
     from conftest import data_dir
     table = pq.read_table(f"{data_dir('sf0.001')}/order_messages.parquet").sort_by("publish_time")
     minutes = [int(t.timestamp()) // 60 for t in table.column("publish_time").to_pylist()]
-    cuts = [0]
-    for target in (len(minutes) // 5, 2 * len(minutes) // 5, 3 * len(minutes) // 5, 4 * len(minutes) // 5):
-        i = target
-        while 0 < i < len(minutes) and minutes[i] == minutes[i - 1]:
-            i += 1
-        cuts.append(i)
-    cuts.append(len(minutes))
+    within = [i for i in range(1, len(minutes)) if minutes[i] == minutes[i - 1]]
+    cuts = [0, *(within[len(within) * k // 3] for k in (1, 2)), len(minutes)]
     src = tmp_path / "log"
     src.mkdir()
+    archive, late, counts = (str(tmp_path / name) for name in ("archive", "late", "counts"))
     for n, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
         path = src / f"batch-{n:03d}.parquet"
         pq.write_table(table.slice(lo, hi - lo), str(path))
         os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
-    archive, late = str(tmp_path / "archive"), str(tmp_path / "late")
-    q = jobs.start_pane_archive(spark, f"{src}/batch-*.parquet", archive, str(tmp_path / "ck"),
-                                late_dir=late, trigger="availableNow", max_files_per_trigger=1)
-    q.awaitTermination()
-    assert q.exception() is None
+        if n in (1, 2):  # the second run continues the first one's minute after a restart
+            _run_panes(spark, str(src), archive, str(tmp_path / "ck"), late_dir=late, counts_dir=counts, shards=2)
     got = sorted(tuple(r) for r in read_pane_archive(spark, archive).collect())
     log = spark.read.parquet(f"{data_dir('sf0.001')}/order_messages.parquet")
-    classified = panes.classify(valid_events(log))
+    classified = panes.classify(valid_events(log)).persist()
     want = sorted(tuple(r) for r in panes.accumulated_archive(classified).collect())
     assert got == want
     dropped = sorted(r.message_id for r in spark.read.parquet(late).collect())
     assert dropped == sorted(r.message_id for r in classified.where("status = 'DROPPED'").collect())
+    accepted = classified.where("status <> 'DROPPED'")
+    assert sum(r.rows for r in jobs.read_window_counts(spark, counts).collect()) == accepted.count()
+
+    # The archive operators read what the stream wrote, all shards of the latest panes.
+    lines = read_archive_files(spark, archive)
+    true_counts = {(r.window_start, r.type): r.events for r in window_type_counts(lines).collect()}
+    assert true_counts == {(r.window_start, r.type): r["count"] for r in accepted.groupBy(
+        F.timestamp_millis("window_ms").alias("window_start"), "type").count().collect()}
+    orders = sorted(r.id for r in orders_from_archive(lines).collect())
+    assert orders == sorted(r.id for r in accepted.where("type_code = 0").collect())
+
+
+def test_state_of_closed_windows_is_deleted(spark, tmp_path):
+    # Made-up log for the test: one event an hour, each published a minute after it.
+    source = tmp_path / "log"
+    source.mkdir()
+    _write_log(spark, str(source), [(_t(h, 11), [(f"e{h}", _t(h, 10))]) for h in range(5)])
+    _run_panes(spark, str(source), str(tmp_path / "archive"), str(tmp_path / "ck"))
+    state = tmp_path / "ck" / "pane-state"
+    assert len(list((state / "rows").glob("slot=*"))) <= 3
+    assert sorted(p.name for p in (state / "windows").glob("batch_id=*")) == ["batch_id=3", "batch_id=4"]
+    lines = read_pane_archive(spark, str(tmp_path / "archive"))
+    assert lines.select("window_start").distinct().count() == 5
 
 
 def test_stream_quarantine_rates_equal_batch(spark):

@@ -88,6 +88,11 @@ def compact_utc(ms: Column) -> Column:
     return F.date_format(F.timestamp_add("MILLISECOND", ms, _epoch_ntz()), "yyyyMMdd'T'HHmm'Z'")
 
 
+def compact_utc_millis(text: Column) -> Column:
+    """Epoch ms of compact UTC text, the inverse of `compact_utc`; null for other text."""
+    return rfc3339_millis(F.regexp_replace(text, r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)Z$", "$1-$2-$3T$4:$5:00Z"))
+
+
 def floor_ms(ms: Column, unit_ms: int) -> Column:
     """Start of the epoch-aligned unit holding ms (works for negative ms too)."""
     return F.floor(ms / F.lit(unit_ms)).cast("long") * unit_ms

@@ -1,8 +1,9 @@
 """The hourly pane archive.
 
 Each writer folder holds one text file per hourly event-time window and pane,
-named ``orders-<start>-<end>-pane-<i>[-last]-<shard>-of-<n>``; every line is one
-record in Base64. Panes accumulate: a window's later pane repeats all lines of
+named ``orders-<start>-<end>-pane-<i>[-last]-<shard>-of-<n>``; the stream's own
+archive has a folder ``pane=<start>-<i>-<timing>`` for each pane instead. Every line
+is one record in Base64. Panes accumulate: a window's later pane repeats all lines of
 its earlier panes, so only the greatest pane of a window holds its true content.
 
 Operators take a frame of lines ``(file_name, line_number, value)``. File-level
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 from tidemark.functions.record import (
     base64_is_valid, base64_payload, decode_record, spread_for_decoding, type_name,
 )
-from tidemark.functions.times import HOUR_MS, iso_millis, millis_to_timestamp, rfc3339_millis
+from tidemark.functions.times import HOUR_MS, compact_utc_millis, iso_millis, millis_to_timestamp, rfc3339_millis
 from tidemark.operators.joins import bounded_side
 
 _WINDOW_TEXT = r"orders-(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z)-(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z)"
-_PANE = r"-pane-(\d+)"
+_PANE_FOLDER = r"/pane=(\d{8}T\d{4}Z)-"
+_PANE = r"(?:-pane-|/pane=\d{8}T\d{4}Z-)(\d+)"
 
 BLANK = "blank"
 BAD_BASE64 = "bad_base64"
@@ -33,13 +35,14 @@ OK = "ok"
 
 
 def folder_of(file_name: Column) -> Column:
-    """The writer folder: the file name up to its last slash (empty when there is none)."""
-    return F.regexp_extract(file_name, r"^(.*)/[^/]*$", 1)
+    """The writer folder: the file name up to its last slash or the pane's folder (empty when there is none)."""
+    return F.regexp_extract(file_name, r"^(.*?)(?:/pane=[^/]*)?/[^/]*$", 1)
 
 
 def window_start_ms(file_name: Column) -> Column:
     """Epoch ms of the window start written in the file name."""
-    return rfc3339_millis(F.regexp_extract(file_name, _WINDOW_TEXT, 1))
+    return F.coalesce(rfc3339_millis(F.regexp_extract(file_name, _WINDOW_TEXT, 1)),
+                      compact_utc_millis(F.regexp_extract(file_name, _PANE_FOLDER, 1)))
 
 
 def pane_index_of(file_name: Column) -> Column:

@@ -58,10 +58,13 @@ def select_files(lines: DataFrame, pattern: str = "**") -> DataFrame:
 
 
 def read_archive_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Lines of archive text files matching a path glob: (file_name, value), blank lines kept."""
+    """Lines of archive text files matching a path glob: (file_name, line_number, value), blank lines kept.
+
+    The line number tells a file's lines apart and rises within each stretch that one task reads.
+    """
     require_text(pattern, "input pattern")
     return spark.read.text(pattern).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value"))
+        F.col("_metadata.file_path").alias("file_name"), F.monotonically_increasing_id().alias("line_number"), "value")
 
 
 def strict_archive_types(lines: DataFrame) -> DataFrame:

@@ -119,8 +119,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the caller wrote itself in this run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 __all__ = [
     "MESSAGES", "ARCHIVE_LINES", "BACKFILL", "LIVE_ORDERS", "TYPE_REPORTS", "BROKER_RECORDS",
     "table_path", "read_table", "require_text", "table_exists", "require_table",
     "append_to_table", "table_storage", "work_dir", "scratch_path", "cut_lineage", "path_exists", "list_names",
+    "delete_folder",
 ]

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.times import MINUTE_MS, floor_ms, iso_millis, millis_to_timestamp
+from tidemark.functions.times import HOUR_MS, MINUTE_MS, floor_ms, iso_millis, millis_to_timestamp
 from tidemark.operators.messages import decode_messages
 from tidemark.operators.orders import filter_orders, project_order_rows
+from tidemark.operators.panes import ALLOWED_LATENESS_MS
 from tidemark.sources.messages import BROKER_SCHEMA, messages_of_broker, read_message_stream
 from tidemark.sources.tables import path_exists, require_table, require_text
 from tidemark.streaming.panes import PaneStream
@@ -43,8 +44,9 @@ class StreamJobBatch:
     """
 
     def __init__(self, archive_dir: str, table: str, state_dir: str, commits_dir: str,
-                 quarantine_dir: str | None = None):
-        self.panes = PaneStream(archive_dir, state_dir)
+                 quarantine_dir: str | None = None, window_ms: int = HOUR_MS,
+                 lateness_ms: int = ALLOWED_LATENESS_MS, shards: int = 1):
+        self.panes = PaneStream(archive_dir, state_dir, window_ms=window_ms, lateness_ms=lateness_ms, shards=shards)
         self.orders = TableAppender(table, commits_dir)
         self.quarantine_dir = quarantine_dir
 
@@ -64,32 +66,37 @@ class StreamJobBatch:
 
 def start_stream_job(spark: SparkSession, source: str, archive_dir: str, table: str, checkpoint: str,
                      quarantine_dir: str | None = None, trigger: str = "1 minute",
-                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None, window_ms: int = HOUR_MS,
+                     lateness_ms: int = ALLOWED_LATENESS_MS, shards: int = 1) -> StreamingQuery:
     """Archive every valid message in hourly panes and append each ORDER to `table`.
 
     The orders table must exist; it is appended to, never created or replaced.
     Unreadable messages go to `quarantine_dir` (default: a folder beside the
-    checkpoint) with their reason.
+    checkpoint) with their reason. Each pane is written in `shards` files.
     """
     require_text(source, "message log location")
     require_text(archive_dir, "archive folder")
     require_table(spark, table)
     ck = require_text(checkpoint, "checkpoint").rstrip("/")
     quarantine_dir = quarantine_dir or f"{ck}/quarantine"
-    handler = StreamJobBatch(archive_dir, table, f"{ck}/pane-state", f"{ck}/orders-commits", quarantine_dir)
+    handler = StreamJobBatch(archive_dir, table, f"{ck}/pane-state", f"{ck}/orders-commits", quarantine_dir,
+                             window_ms, lateness_ms, shards)
     return _start(valid_stream(spark, source, max_files_per_trigger), f"{ck}/query", trigger, fn=handler)
 
 
 def start_pane_archive(spark: SparkSession, source: str, archive_dir: str | None, checkpoint: str,
                        accumulate: bool = True, late_dir: str | None = None, counts_dir: str | None = None,
-                       trigger: str = "1 minute", max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       trigger: str = "1 minute", max_files_per_trigger: int | None = None,
+                       window_ms: int = HOUR_MS,
+                       lateness_ms: int = ALLOWED_LATENESS_MS, shards: int = 1) -> StreamingQuery:
     """The hourly pane archive, with optional late-row side table and window counts.
 
     archive_dir=None keeps only the side outputs.
     """
     ck = require_text(checkpoint, "checkpoint").rstrip("/")
     handler = PaneStream(archive_dir, f"{ck}/pane-state", accumulate=accumulate,
-                         late_dir=late_dir, counts_dir=counts_dir)
+                         late_dir=late_dir, counts_dir=counts_dir,
+                         window_ms=window_ms, lateness_ms=lateness_ms, shards=shards)
     valid = valid_stream(spark, source, max_files_per_trigger).where(F.col("reason").isNull())
     return _start(valid, f"{ck}/query", trigger, fn=handler)
 
