@@ -39,6 +39,8 @@ END_ID = 1
 FAN_IN = 8
 SHARD_PIECES = 50_000
 CACHED_WORDS = 500_000
+# The tokenizer's own results take far more room than the ids kept of them.
+WORDS_AT_ONCE = 2_000
 
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
@@ -64,8 +66,10 @@ class WordEncoder:
             self.ids[word] = struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_others(self, words: list[bytes]) -> None:
-        coded = self.tokenizer.encode_batch([word.decode() for word in words], add_special_tokens=False)
-        self.ids.update((word, np.array(one.ids, "<u4").tobytes()) for word, one in zip(words, coded))
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at:at + WORDS_AT_ONCE]
+            coded = self.tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
+            self.ids.update((word, struct.pack(f"<{len(one.ids)}I", *one.ids)) for word, one in zip(some, coded))
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -101,18 +105,19 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            rows = [(at, i // (4 * length), ids[i:i + 4 * length])
-                    for at, ids in enumerate(ids + end for ids in encoder.encode(batch.column(1).to_pylist()))
-                    for i in range(0, len(ids), 4 * length)]
+            # Texts and ids are taken one by one, so a batch of long texts is never held twice.
+            coded = encoder.encode(text.as_py() for text in batch.column(1))
+            rows = [(at, i // (4 * length), len(part) // 4, zlib.crc32(part), part if with_ids else None)
+                    for at, ids in enumerate(ids + end for ids in coded)
+                    for i in range(0, len(ids), 4 * length) for part in [ids[i:i + 4 * length]]]
             if not rows:
                 continue
-            owner, piece, ids = zip(*rows)
+            owner, piece, sizes, sums, parts = zip(*rows)
             columns = {key: batch.column(0).take(pa.array(owner)), "piece": pa.array(piece, pa.int32()),
                        "start": pa.array([length * p for p in piece], pa.int64()),
-                       "length": pa.array([len(i) // 4 for i in ids], pa.int64()),
-                       "ids_crc32": pa.array(list(map(zlib.crc32, ids)), pa.int64())}
+                       "length": pa.array(sizes, pa.int64()), "ids_crc32": pa.array(sums, pa.int64())}
             if with_ids:
-                columns["ids"] = pa.array(ids, pa.binary())
+                columns["ids"] = pa.array(parts, pa.binary())
             yield pa.RecordBatch.from_pydict(columns)
 
     kind = docs.schema[key].dataType.simpleString()
