@@ -104,21 +104,24 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            # Texts and ids are taken one by one, so a batch of long texts is never held twice.
-            coded = encoder.encode(text.as_py() for text in batch.column(1))
-            rows = [(at, i // (4 * length), len(part) // 4, zlib.crc32(part), part if with_ids else None)
-                    for at, ids in enumerate(ids + end for ids in coded)
-                    for i in range(0, len(ids), 4 * length) for part in [ids[i:i + 4 * length]]]
-            if not rows:
-                continue
-            owner, piece, sizes, sums, parts = zip(*rows)
-            columns = {key: batch.column(0).take(pa.array(owner)), "piece": pa.array(piece, pa.int32()),
-                       "start": pa.array([length * p for p in piece], pa.int64()),
-                       "length": pa.array(sizes, pa.int64()), "ids_crc32": pa.array(sums, pa.int64())}
-            if with_ids:
-                columns["ids"] = pa.array(parts, pa.binary())
-            yield pa.RecordBatch.from_pydict(columns)
+        try:
+            for batch in batches:
+                # Texts and ids are taken one by one, so a batch of long texts is never held twice.
+                coded = encoder.encode(text.as_py() for text in batch.column(1))
+                rows = [(at, i // (4 * length), len(part) // 4, zlib.crc32(part), part if with_ids else None)
+                        for at, ids in enumerate(ids + end for ids in coded)
+                        for i in range(0, len(ids), 4 * length) for part in [ids[i:i + 4 * length]]]
+                if not rows:
+                    continue
+                owner, piece, sizes, sums, parts = zip(*rows)
+                columns = {key: batch.column(0).take(pa.array(owner)), "piece": pa.array(piece, pa.int32()),
+                           "start": pa.array([length * p for p in piece], pa.int64()),
+                           "length": pa.array(sizes, pa.int64()), "ids_crc32": pa.array(sums, pa.int64())}
+                if with_ids:
+                    columns["ids"] = pa.array(parts, pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
+        finally:
+            encoder.ids.clear()  # the process lives on, with other tasks to serve
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, {PIECES}" + ", ids binary" * with_ids)
