@@ -180,5 +180,6 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False
             rows.append((kept.decode(errors="ignore") if as_text else kept, len(raw), len(raw) - len(kept), len(gone)))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    cut_udf = F.pandas_udf(cut, f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
+    # Spark may copy a deterministic function below a filter on its result, and then cuts every text twice.
+    cut_udf = F.pandas_udf(cut, f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long").asNondeterministic()
     return texts.without_repeats(docs, lambda rows: repeats(rows, length), cut_udf("text", "spans"), ["kept", "n_bytes", "n_removed", "n_spans"])
