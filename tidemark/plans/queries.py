@@ -59,6 +59,11 @@ def _classified_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panes.classify(cut_lineage(_valid(spark, tables_dir).select(*cols)))
 
 
+def _classified_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classified row counts per publish minute and window, for queries that need no single event."""
+    return panes.classify(cut_lineage(panes.minute_counts(_valid(spark, tables_dir))))
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, ARCHIVE_LINES)
 
@@ -260,17 +265,23 @@ def windowed_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pane_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hourly window and pane of the archive stream: timing and lines."""
-    return panes.pane_summary(_classified_once(spark, tables_dir))
+    return panes.pane_summary(_classified_counts(spark, tables_dir))
 
 
 def late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window with late panes: lines at the on-time pane, at the last pane, and the change."""
-    return panes.late_corrections(_classified_once(spark, tables_dir))
+    return panes.late_corrections(_classified_counts(spark, tables_dir))
 
 
 def window_close_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window, the batch minute that closed it on time and its rows then."""
-    return panes.window_close_latency(_classified_once(spark, tables_dir))
+    return panes.window_close_latency(_classified_counts(spark, tables_dir))
+
+
+def allowed_lateness_tuning(spark: SparkSession, tables_dir: str,
+                            minutes: tuple[int, ...] = (0, 15, 30, 60, 120, 240, 480)) -> DataFrame:
+    """Messages that the hourly archive would drop under each allowed lateness, to choose the setting."""
+    return panes.lateness_settings(_classified_counts(spark, tables_dir), list(minutes))
 
 
 def hourly_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
