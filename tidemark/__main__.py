@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 from tidemark.plans import jobs
 from tidemark.plans import queries
+from tidemark.plans import runs
 from tidemark.streaming import jobs as stream_jobs
 from tidemark.streaming import queries as stream_queries
 
@@ -49,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _named(name: str):
-    for module in (queries, stream_queries):
+    for module in (queries, runs, stream_queries):
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_"):
             return fn

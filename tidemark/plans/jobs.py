@@ -5,8 +5,8 @@ Writes follow three rules:
 * append jobs append to an existing table and never create or replace it;
 * replace jobs write the new contents to a fresh folder and then point the
   table at it, so readers see the old or the new table, never a mix;
-* a job that validates its input does so inside the same Spark job as the
-  write, so a bad row aborts the write before anything is committed.
+* a job that validates its input reads all of it before anything is
+  committed, so a bad row aborts the write.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ def batch_report_job(spark: SparkSession, archive: DataFrame | str, table: str,
     require_table(spark, table)
     lines = read_archive_files(spark, archive) if isinstance(archive, str) else select_files(archive, pattern)
     run_time = as_utc(run_time)
-    report = rep.stamp_report(rep.count_by_type(strict_archive_types(lines)), run_time)
+    report = cut_lineage(rep.stamp_report(rep.count_by_type(strict_archive_types(lines)), run_time))
     append_to_table(report, table)
     return report
 

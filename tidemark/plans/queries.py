@@ -20,7 +20,7 @@ from tidemark.operators import messages as msg
 from tidemark.operators import orders as ords
 from tidemark.operators import panes
 from tidemark.operators import reports as rep
-from tidemark.plans.jobs import archive_lines_of, strict_archive_types
+from tidemark.plans.jobs import archive_lines_of
 from tidemark.sources.messages import messages_of
 from tidemark.sources.tables import (
     ARCHIVE_LINES, BACKFILL, LIVE_ORDERS, MESSAGES, TYPE_REPORTS, cut_lineage, read_table,
@@ -360,12 +360,6 @@ def orders_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- reports ---------------------------------------------------------------
 
-def archive_type_report(spark: SparkSession, tables_dir: str,
-                        run_time: dt.datetime | None = None) -> DataFrame:
-    """Every archive line counted per type; raises on the first line that does not decode."""
-    return rep.stamp_report(rep.count_by_type(strict_archive_types(_lines(spark, tables_dir))), run_time)
-
-
 def latest_pane_report(spark: SparkSession, tables_dir: str,
                        run_time: dt.datetime | None = None) -> DataFrame:
     """Per-type counts of the latest panes' valid records, stamped with the run hour."""
