@@ -17,6 +17,7 @@ from tidemark.plans.jobs import read_archive_files
 from tidemark.sources.messages import LOG_SCHEMA
 from tidemark.streaming import jobs
 from tidemark.streaming.panes import read_once_archive, read_pane_archive
+from tidemark.streaming.sessions import read_store_sessions
 
 UTC = dt.timezone.utc
 
@@ -233,3 +234,47 @@ def test_stream_counters_equal_batch_on_real_log(spark):
     assert sorted(tuple(r) for r in sq.stream_type_counts(spark, d).collect()) == sorted(
         tuple(r) for r in q.type_counts(spark, d).collect())
     assert sq.stream_order_counter(spark, d).first().order_count == q.order_message_count(spark, d).first().order_count
+
+
+def _sessions(df):
+    return sorted((r.ordering_key, r.session_start, r.session_end, r.messages) for r in df.collect())
+
+
+def _run_sessions(spark, source, tmp_path, **kw):
+    q = jobs.start_store_sessions(spark, f"{source}/batch-*.parquet", str(tmp_path / "out"), str(tmp_path / "ck"),
+                                  late_dir=str(tmp_path / "late"), trigger="availableNow", max_files_per_trigger=1, **kw)
+    q.awaitTermination()
+    assert q.exception() is None
+    late = spark.read.parquet(str(tmp_path / "late"))
+    return read_store_sessions(spark, str(tmp_path / "out")), sorted(r.message_id for r in late.collect())
+
+
+def test_late_messages_join_their_session_or_are_set_aside(spark, tmp_path):
+    # Made-up log for the test: "c" joins the sessions of "a" and "b" hours later, "f" comes after ten hours.
+    source = tmp_path / "log"
+    source.mkdir()
+    _write_log(spark, str(source), [
+        (_t(1, 1), [("a", _t(1, 0)), ("b", _t(1, 40))]), (_t(9, 1), [("d", _t(9, 0))]),
+        (_t(9, 2), [("c", _t(1, 20)), ("d", _t(9, 0))]), (_t(9, 31), [("e", _t(9, 30))]),
+        (_t(11, 31), [("g", _t(11, 30))]), (_t(11, 32), [("f", _t(1, 30))])])
+    sessions, late = _run_sessions(spark, source, tmp_path)
+    assert [(s.hour, s.minute, e.hour, e.minute, n) for _, s, e, n in _sessions(sessions)] == [
+        (1, 0, 1, 40, 3), (9, 0, 9, 0, 1), (9, 30, 9, 30, 1), (11, 30, 11, 30, 1)]
+    assert late == ["m-f"]
+
+
+def test_sessions_do_not_depend_on_micro_batches(spark, tmp_path):
+    import pyarrow.parquet as pq
+    from conftest import data_dir
+    from tidemark.plans import queries as q
+    table = pq.read_table(f"{data_dir('sf0.001')}/order_messages.parquet").sort_by("publish_time")
+    source = tmp_path / "log"
+    source.mkdir()
+    for n in range(6):
+        lo, hi = len(table) * n // 6, len(table) * (n + 1) // 6
+        pq.write_table(table.slice(lo, hi - lo), str(source / f"batch-{n:03d}.parquet"))
+        os.utime(source / f"batch-{n:03d}.parquet", (1_700_000_000 + n, 1_700_000_000 + n))
+        if n in (2, 5):  # the second run continues the sessions of the first after a restart
+            sessions, late = _run_sessions(spark, source, tmp_path)
+    assert _sessions(sessions) == _sessions(q.store_sessions(spark, data_dir("sf0.001")))
+    assert late == []

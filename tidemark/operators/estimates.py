@@ -129,6 +129,11 @@ def store_sessions(events: DataFrame, gap_ms: int = 30 * MINUTE_MS,
     first cut within (store, time bucket) groups, then the per-bucket pieces,
     at most one or two per bucket, are joined across bucket edges per store.
     """
+    return session_rows(join_pieces(session_pieces(events, gap_ms, bucket_ms), gap_ms))
+
+
+def session_pieces(events: DataFrame, gap_ms: int, bucket_ms: int = 5 * MINUTE_MS) -> DataFrame:
+    """Sessions cut within each store and time bucket: ordering_key, first (lo) and last (hi) event ms, messages (n)."""
     rows = (events.where(F.col("ordering_key").isNotNull())
             .select("ordering_key", "message_id", "event_ms")
             .dropDuplicates(["message_id"])
@@ -136,21 +141,31 @@ def store_sessions(events: DataFrame, gap_ms: int = 30 * MINUTE_MS,
     in_bucket = Window.partitionBy("ordering_key", "bucket").orderBy("event_ms")
     starts = F.when(F.lag("event_ms").over(in_bucket).isNull()
                     | (F.col("event_ms") - F.lag("event_ms").over(in_bucket) >= gap_ms), 1).otherwise(0)
-    pieces = (rows.withColumn("_new", starts)
-              .withColumn("_piece", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-              .groupBy("ordering_key", "bucket", "_piece")
-              .agg(F.min("event_ms").alias("lo"), F.max("event_ms").alias("hi"),
-                   F.count(F.lit(1)).alias("n")))
+    return (rows.withColumn("_new", starts)
+            .withColumn("_piece", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("ordering_key", "bucket", "_piece")
+            .agg(F.min("event_ms").alias("lo"), F.max("event_ms").alias("hi"),
+                 F.count(F.lit(1)).alias("n"))
+            .drop("bucket", "_piece"))
+
+
+def join_pieces(pieces: DataFrame, gap_ms: int) -> DataFrame:
+    """Pieces of a store less than gap_ms apart as one; a piece may lie within another."""
     per_store = Window.partitionBy("ordering_key").orderBy("lo")
-    prev_hi = F.lag("hi").over(per_store)
-    sessions = (pieces.withColumn("_new", F.when(prev_hi.isNull() | (F.col("lo") - prev_hi >= gap_ms), 1).otherwise(0))
-                .withColumn("_sid", F.sum("_new").over(per_store.rowsBetween(Window.unboundedPreceding, 0)))
-                .groupBy("ordering_key", "_sid")
-                .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("messages")))
-    return sessions.select("ordering_key",
-                           millis_to_timestamp(F.col("lo")).alias("session_start"),
-                           millis_to_timestamp(F.col("hi")).alias("session_end"),
-                           F.col("messages").cast("long").alias("messages"))
+    prev_hi = F.max("hi").over(per_store.rowsBetween(Window.unboundedPreceding, -1))
+    return (pieces.withColumn("_new", F.when(prev_hi.isNull() | (F.col("lo") - prev_hi >= gap_ms), 1).otherwise(0))
+            .withColumn("_sid", F.sum("_new").over(per_store.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("ordering_key", "_sid")
+            .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n"))
+            .drop("_sid"))
+
+
+def session_rows(pieces: DataFrame) -> DataFrame:
+    """Joined pieces as sessions: ordering_key, session_start, session_end, messages."""
+    return pieces.select("ordering_key",
+                         millis_to_timestamp(F.col("lo")).alias("session_start"),
+                         millis_to_timestamp(F.col("hi")).alias("session_end"),
+                         F.col("n").alias("messages"))
 
 
 def store_profiles(events: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from tidemark.operators.panes import ALLOWED_LATENESS_MS
 from tidemark.sources.messages import BROKER_SCHEMA, messages_of_broker, read_message_stream
 from tidemark.sources.tables import path_exists, require_table, require_text
 from tidemark.streaming.panes import PaneStream
+from tidemark.streaming.sessions import SESSION_GAP_MS, SESSION_LATENESS_MS, SessionStream
 from tidemark.streaming.sinks import TableAppender, latest_per_key, write_batch
 
 
@@ -248,21 +249,17 @@ def start_orders_exactly_once(spark: SparkSession, source: str, table: str, chec
 
 
 def start_store_sessions(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                         gap: str = "30 minutes", trigger: str = "1 minute",
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Activity sessions per store in event time, closed after `gap` of silence.
-
-    Spark's session windows merge events closer than the gap; a session is
-    emitted once the watermark (event time minus the gap) passes its end.
-    Repeats of a message id within the watermark count once.
+                         late_dir: str | None = None, trigger: str = "1 minute",
+                         max_files_per_trigger: int | None = None, gap_ms: int = SESSION_GAP_MS,
+                         lateness_ms: int = SESSION_LATENESS_MS) -> StreamingQuery:
+    """Activity sessions per store in event time, separated by `gap_ms` of silence.
+
+    Read them with `read_store_sessions`. A session closes once messages at most
+    `lateness_ms` late can no longer reach it; later ones go to `late_dir` (default: a
+    folder beside the checkpoint). Repeats of a message id count once.
     """
+    ck = require_text(checkpoint, "checkpoint").rstrip("/")
     valid = valid_stream(spark, source, max_files_per_trigger).where(
         F.col("reason").isNull() & F.col("ordering_key").isNotNull())
-    sessions = (valid.withWatermark("event_time", gap)
-                .dropDuplicatesWithinWatermark(["message_id"])
-                .groupBy("ordering_key", F.session_window("event_time", gap).alias("s"))
-                .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
-                     F.count(F.lit(1)).alias("messages")))
-    return _start(sessions.select("ordering_key", "session_start", "session_end", "messages"),
-                  checkpoint, trigger, fmt="parquet", path=out_dir)
-
+    handler = SessionStream(out_dir, late_dir or f"{ck}/late", f"{ck}/message-ids", gap_ms, lateness_ms)
+    return _start(valid, f"{ck}/query", trigger, fn=handler)

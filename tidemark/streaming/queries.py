@@ -15,6 +15,7 @@ from tidemark.sources.messages import BROKER_SCHEMA
 from tidemark.sources.tables import BROKER_RECORDS, MESSAGES, scratch_path, table_path
 from tidemark.streaming import jobs
 from tidemark.streaming.panes import read_once_archive, read_pane_archive
+from tidemark.streaming.sessions import read_store_sessions
 
 
 def single_file_glob(path: str) -> str:
@@ -91,11 +92,11 @@ def stream_publish_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_store_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store activity sessions closed by 30 minutes of silence, from a stream over the log."""
+    """Store activity sessions separated by 30 minutes of silence, from a stream over the log."""
     run = scratch_path(spark, "store-sessions")
     _run(jobs.start_store_sessions(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
                                    trigger="availableNow"))
-    return spark.read.parquet(f"{run}/out")
+    return read_store_sessions(spark, f"{run}/out")
 
 
 def stream_late_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
