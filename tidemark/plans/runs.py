@@ -12,9 +12,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators.orders import dedup_orders
 from tidemark.plans import jobs
 from tidemark.plans.rebuild import SEALED_LINES
-from tidemark.sources.tables import TYPE_REPORTS, read_table, scratch_path
+from tidemark.sources.messages import publish_events
+from tidemark.sources.tables import (
+    ARCHIVE_LINES, BACKFILL, LIVE_ORDERS, MESSAGES, TYPE_REPORTS, read_table, scratch_path,
+)
 
 
 def _table_of(rows: DataFrame, label: str) -> str:
@@ -31,3 +35,88 @@ def archive_type_report(spark: SparkSession, tables_dir: str, run_time: dt.datet
     """Every line of the sealed archive counted per type: the rows appended to the report table."""
     table = _table_of(read_table(spark, tables_dir, TYPE_REPORTS), "type_reports")
     return jobs.batch_report_job(spark, read_table(spark, tables_dir, SEALED_LINES), table, run_time)
+
+
+def appended_pane_report(spark: SparkSession, tables_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """The latest panes' records counted per type: the rows appended to the report table."""
+    table = _table_of(read_table(spark, tables_dir, TYPE_REPORTS), "type_reports")
+    return jobs.latest_pane_report_job(spark, read_table(spark, tables_dir, ARCHIVE_LINES), table,
+                                       scratch_path(spark, "report-quarantine"), run_time)
+
+
+def upserted_reports(spark: SparkSession, tables_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """The report table after the run hour's rows were replaced."""
+    table = _table_of(read_table(spark, tables_dir, TYPE_REPORTS), "type_reports")
+    return jobs.report_upsert_job(spark, read_table(spark, tables_dir, ARCHIVE_LINES), table, run_time)
+
+
+def deduplicated_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of one row per order id, with its copies, after it was replaced."""
+    orders = dedup_orders(read_table(spark, tables_dir, LIVE_ORDERS))
+    return jobs.replace_table(orders, _table_of(orders.limit(0), "unique_orders"))
+
+
+def merged_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders table after the backfilled orders were merged into it."""
+    table = _table_of(read_table(spark, tables_dir, LIVE_ORDERS), "live_orders")
+    return jobs.backfill_orders_merge_job(spark, table, read_table(spark, tables_dir, BACKFILL))
+
+
+def merged_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A new typed events table after the backfill was merged into it."""
+    backfill = read_table(spark, tables_dir, BACKFILL)
+    return jobs.backfill_upsert_job(spark, _table_of(backfill.limit(0), "typed_events"), backfill)
+
+
+def exported_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill events as the lines of an archive of text files."""
+    out = scratch_path(spark, "export")
+    jobs.export_archive(read_table(spark, tables_dir, BACKFILL), out, spark.sparkContext.defaultParallelism)
+    return spark.read.text(out)
+
+
+def published_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill events as the messages appended to a log."""
+    log = scratch_path(spark, "published")
+    publish_events(read_table(spark, tables_dir, BACKFILL), log)
+    return spark.read.parquet(log).select("data", "attributes")
+
+
+def replayed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest panes' records as the messages appended to a log."""
+    log = scratch_path(spark, "replayed")
+    jobs.replay_archive_job(read_table(spark, tables_dir, ARCHIVE_LINES), log)
+    return spark.read.parquet(log).select("data", "attributes")
+
+
+def compacted_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines written to a compacted archive, with their numbers, which text files do not hold."""
+    return jobs.compact_archive(read_table(spark, tables_dir, ARCHIVE_LINES), scratch_path(spark, "compacted"))
+
+
+def archived_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders recomputed from the archive, as written."""
+    out = scratch_path(spark, "archived-orders")
+    jobs.orders_from_archive_job(read_table(spark, tables_dir, ARCHIVE_LINES), out)
+    return spark.read.parquet(out)
+
+
+def decoded_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed events written from the log; unusable messages go to a quarantine."""
+    run = scratch_path(spark, "decoded-log")
+    jobs.decode_log_job(read_table(spark, tables_dir, MESSAGES), f"{run}/events", f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/events")
+
+
+def decoded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed events written from the archive; invalid lines go to a quarantine."""
+    run = scratch_path(spark, "decoded-lines")
+    jobs.decode_archive_job(read_table(spark, tables_dir, ARCHIVE_LINES), f"{run}/events", f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/events")
+
+
+def deduplicated_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log written with one row per message id."""
+    out = scratch_path(spark, "deduplicated-log")
+    jobs.dedup_log_job(read_table(spark, tables_dir, MESSAGES), out)
+    return spark.read.parquet(out)
