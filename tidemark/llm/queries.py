@@ -1,7 +1,7 @@
 """Each operator applied to the tables of one folder, with its production settings.
 
-The queries read `documents` or `conversations` as a whole and return one row per
-document unless they say otherwise. Long results (ids, kept texts) are returned as
+The queries read `documents` or `pages` as a whole and return one row per
+document or page unless they say otherwise. Long results (ids, kept texts) are returned as
 digests, so that two runs can be compared.
 """
 
@@ -12,9 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (block_dedup, byte_bpe, packing, quality_rules, secret_scan, simhash, suffix_dedup,
-                          token_counts)
-from tidemark.sources.tables import read_table
+from tidemark.llm import (block_dedup, byte_bpe, fill_middle, packing, quality_rules, secret_scan, simhash, suffix_dedup,
+                          token_counts, warc)
+from tidemark.sources.tables import read_table, scratch_path
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,3 +89,19 @@ def texts_without_repeated_passages(spark: SparkSession, tables_dir: str) -> Dat
     """Each text's words without the 50-word passages that an earlier document has."""
     return block_dedup.without_repeats(documents(spark, tables_dir)).select(
         "doc_id", "n_words", "n_removed", _digest(F.col("kept")).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of all pages, read back from a web archive written under the work folder."""
+    folder = scratch_path(spark, "pages-warc")
+    warc.write_archive(read_table(spark, tables_dir, "pages"), folder)
+    return warc.read_archive(spark, folder, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "bundle", "frame", "start", "size")
+
+
+def fill_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text as a fill-in-the-middle example, and the text restored from that example."""
+    made = fill_middle.with_examples(documents(spark, tables_dir))
+    return made.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.col("example_sha256").alias("output_sha256"),
+                       _digest(fill_middle.restored(F.col("example"), F.col("form"))).alias("restored_sha256"))
