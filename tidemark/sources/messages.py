@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.record import encode_record
 from tidemark.functions.times import iso_millis
-from tidemark.sources.tables import require_text
+from tidemark.sources.tables import keep_unions_apart, require_text
 
 LOG_SCHEMA = T.StructType([
     T.StructField("message_id", T.StringType()),
@@ -59,6 +59,7 @@ def read_message_stream(spark: SparkSession, location: str, max_files_per_trigge
                         fmt: str = "parquet") -> DataFrame:
     """The log as an unbounded DataFrame: every file that lands in `location` is new input."""
     require_text(location, "message log location")
+    keep_unions_apart(spark)
     reader = spark.readStream.schema(LOG_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

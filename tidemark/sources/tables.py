@@ -23,8 +23,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def keep_unions_apart(spark: SparkSession) -> None:
+    """Turn off a setting of Spark 4.1 that can group the rows of a union wrongly.
+
+    With it, a union of frames partitioned alike counts as partitioned too, even if a part
+    is dealt out anew at run time; a later grouping by that key then splits its groups.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of the folder, as stored (Parquet, schema from the file)."""
+    keep_unions_apart(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -95,6 +105,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a frame in the shared checkpoint folder and cut its lineage."""
     spark = df.sparkSession
+    keep_unions_apart(spark)
     work_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(work_dir(spark))
@@ -127,7 +138,7 @@ def delete_folder(spark: SparkSession, path: str) -> None:
 
 __all__ = [
     "MESSAGES", "ARCHIVE_LINES", "BACKFILL", "LIVE_ORDERS", "TYPE_REPORTS", "BROKER_RECORDS",
-    "table_path", "read_table", "require_text", "table_exists", "require_table",
+    "table_path", "keep_unions_apart", "read_table", "require_text", "table_exists", "require_table",
     "append_to_table", "table_storage", "work_dir", "scratch_path", "cut_lineage", "path_exists", "list_names",
     "delete_folder",
 ]
