@@ -36,10 +36,17 @@ from tidemark.sources.tables import cut_lineage
 
 FIRST = -1 << 63
 CHUNK_IDS = 100_000
+# Rows are small here, so a task takes many; jobs over few rows are then few tasks, which matters in rounds.
+ROWS_A_TASK = 50_000
 NODE = ["conv_id", "depth"]
 ARC = "struct<conv_id:bigint,depth:bigint,leaving:int>"
 
 
+def _kept(rows: DataFrame, n: int) -> DataFrame:
+    """The rows, `n` or fewer, materialised in tasks of useful size."""
+    return cut_lineage(rows.coalesce(8 + n // ROWS_A_TASK))
+
+
 def prefixes(turns: DataFrame, conversations: DataFrame | None = None, tokens: Column | None = None) -> DataFrame:
     """Each conversation's prefixes: conv_id, depth, `prefix` and `shorter` (hashes of this one and the one before it), tokens.
 
@@ -70,18 +77,19 @@ def prefixes(turns: DataFrame, conversations: DataFrame | None = None, tokens: C
 
 def nodes(paths: DataFrame) -> DataFrame:
     """The trie's nodes with their parent, first child, next sibling, and numbers of conversations and children."""
-    found = cut_lineage(paths.groupBy("depth", "prefix").agg(
-        F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs"), F.max("tokens").alias("tokens"), F.first("shorter").alias("shorter")))
+    found = _kept(paths.groupBy("depth", "prefix").agg(
+        F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs"), F.max("tokens").alias("tokens"), F.first("shorter").alias("shorter")), paths.count())
+    n = found.count()
     parents = found.select((F.col("depth") + 1).alias("depth"), F.col("prefix").alias("shorter"), F.col("conv_id").alias("parent_conv_id"))
-    linked = cut_lineage(found.join(parents, ["depth", "shorter"], "left").withColumn("backward", F.bitwise_not("conv_id")))
+    linked = _kept(found.join(parents, ["depth", "shorter"], "left").withColumn("backward", F.bitwise_not("conv_id")), n)
     children = linked.groupBy(F.col("parent_conv_id").alias("conv_id"), (F.col("depth") - 1).alias("depth")).agg(
         F.min("conv_id").alias("first_child"), F.count(F.lit(1)).alias("n_children"))
     others = linked.where("depth > 0")
     siblings = with_before(others, ["parent_conv_id", "depth"], "backward", {"next_sibling": least(F.col("conv_id"))})
     ordered = siblings.unionByName(linked.where("depth = 0").withColumn("next_sibling", F.lit(None).cast("long")))
-    return cut_lineage(ordered.join(children, NODE, "left").select(
+    return _kept(ordered.join(children, NODE, "left").select(
         *NODE, "prefix", "parent_conv_id", "n_convs", "tokens", "first_child", "next_sibling",
-        F.coalesce("n_children", F.lit(0)).cast("long").alias("n_children")))
+        F.coalesce("n_children", F.lit(0)).cast("long").alias("n_children")), n)
 
 
 def _arc(conv_id: Column, depth: Column, leaving: int) -> Column:
@@ -96,23 +104,23 @@ def tour(trie: DataFrame) -> DataFrame:
     leave = F.struct(_arc(conv, depth, 1).alias("arc"), ((1 << 62) - depth).alias("place"), F.when(
         F.col("next_sibling").isNotNull(), _arc(F.col("next_sibling"), depth, 0)).when(
         F.col("parent_conv_id").isNotNull(), _arc(F.col("parent_conv_id"), depth - 1, 1)).alias("next"))
+    total = 2 * trie.count()
     arcs = trie.select("conv_id", F.explode(F.array(enter, leave)).alias("a")).select("conv_id", "a.*")
     # The tour meets the arcs of one conversation in the order of `place`, with or without detours between them.
     onward = F.col("next").isNotNull() & (F.col("next.conv_id") == conv) & (
         (F.col("next.leaving") == F.col("arc.leaving")) | (F.col("next.depth") == F.col("arc.depth"))) & ~(
         (F.col("arc.leaving") == 1) & (F.col("next.leaving") == 0))
-    arcs = cut_lineage(with_before(arcs, ["conv_id"], "place", {
-        "segment": summed(F.when(onward, 0).otherwise(1)), "at": counted()}).na.fill(0, ["segment", "at"]))
-    segments = cut_lineage(arcs.groupBy("conv_id", "segment").agg(
-        F.min_by("arc", "place").alias("start"), F.min("at").alias("first_at"), F.count(F.lit(1)).alias("to_end"), F.max_by("next", "place").alias("next")))
-    ranked = segments.select("start", "to_end", "next")
-    for _ in range(ranked.count().bit_length()):
+    arcs = _kept(with_before(arcs, ["conv_id"], "place", {
+        "segment": summed(F.when(onward, 0).otherwise(1)), "at": counted()}).na.fill(0, ["segment", "at"]), total)
+    segments = _kept(arcs.groupBy("conv_id", "segment").agg(
+        F.min_by("arc", "place").alias("start"), F.min("at").alias("first_at"), F.count(F.lit(1)).alias("to_end"), F.max_by("next", "place").alias("next")), total)
+    ranked, n = segments.select("start", "to_end", "next"), segments.count()
+    for _ in range(n.bit_length()):
         further = ranked.select(F.col("start").alias("next"), F.col("to_end").alias("more"), F.col("next").alias("after"))
         # Segments that know their distance take no part as askers.
         moved = ranked.where("next is not null").join(further, "next").select(
             "start", (F.col("to_end") + F.col("more")).alias("to_end"), F.col("after").alias("next"))
-        ranked = cut_lineage(moved.unionByName(ranked.where("next is null")))
-    total = arcs.count()
+        ranked = _kept(moved.unionByName(ranked.where("next is null")), n)
     starts = segments.select("conv_id", "segment", "start", "first_at").join(ranked.select("start", "to_end"), "start").select(
         "conv_id", "segment", (F.lit(total) - F.col("to_end") - F.col("first_at")).alias("shift"))
     return arcs.join(starts, ["conv_id", "segment"]).select("arc.*", (F.col("shift") + F.col("at")).alias("position"))
@@ -121,7 +129,7 @@ def tour(trie: DataFrame) -> DataFrame:
 def subtree_totals(trie: DataFrame, values: dict[str, Column]) -> DataFrame:
     """For each node the sums of non-negative `values` over its subtree, itself included."""
     worth = trie.select(*NODE, F.lit(0).alias("leaving"), *(value.cast("long").alias(f"own_{name}") for name, value in values.items()))
-    placed = cut_lineage(tour(trie).join(worth, [*NODE, "leaving"], "left"))
+    placed = _kept(tour(trie).join(worth, [*NODE, "leaving"], "left"), 2 * trie.count())
     sums = with_before(placed, [], "position", {name: summed(F.coalesce(f"own_{name}", F.lit(0))) for name in values}, bits=16)
     return sums.na.fill(0, list(values)).groupBy(*NODE).agg(*((F.max(name) - F.min(name)).alias(name) for name in values))
 
