@@ -67,6 +67,33 @@ def test_repeated_passages(docs, texts):
     assert block_dedup.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_rows_with_one_id_do_not_cut_each_other(spark):
+    """Made-up texts: id 2 has one that repeats document 1, twice, and one of its own."""
+    first, own = words(120), words(120)
+    docs = spark.createDataFrame([(1, first), (2, first), (2, first), (2, own), (3, own)], "doc_id long, text string")
+    for found, size in ((suffix_dedup.without_repeats(docs), "n_bytes"), (block_dedup.without_repeats(docs), "n_words")):
+        kept = sorted((row.doc_id, row.text == own, row[size] - row.n_removed > 0, row.n_removed > 0) for row in found.collect())
+        assert kept == [(1, False, True, False), (2, False, False, True), (2, False, False, True), (2, True, True, False), (3, True, False, True)]
+
+
+def test_first_owners():
+    """Made-up strings around a few anchors, some equal in part, against comparing all windows."""
+    generator, length = random.Random(3), 50
+    text = "".join(generator.choice("abc ") for _ in range(600))
+    found = {}
+    for _ in range(60):
+        start = generator.randrange(500)
+        raw = np.frombuffer((text[start:start + 90] + generator.choice("xyz") * 30).encode(), np.uint8)
+        for _, a, b in zip(*suffix_dedup.stretches(raw, length)):
+            found.setdefault(raw[a:b].tobytes(), generator.randrange(9))
+    strings, least = list(found), np.array(list(found.values()))
+    first, at = suffix_dedup.first_owners(strings, least, length), 0
+    for string in strings:
+        for i in range(len(string) - length + 1):
+            assert first[at + i] == min(owner for other, owner in found.items() if string[i:i + length] in other)
+        at += len(string) + 1
+
+
 @pytest.mark.parametrize("length", [1, 3, 50])
 def test_equal_prefixes(length):
     generator = np.random.default_rng(length)

@@ -11,11 +11,13 @@ passages are the maximal exact repeats. Passages are compared by 64-bit hashes w
 tasks that a second hash chooses.
 
 Words are parted by ASCII white space. Null and empty texts have none. Rows with equal
-doc_id count as one document, and rows without one stay as they are.
+doc_id count as one document, so they never cut each other, whatever their texts. Rows
+without one stay as they are. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -65,7 +67,7 @@ def repeats(docs: DataFrame, block: int = BLOCK) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_chunks(batches):
-            columns = [[], [], [], []]
+            columns = [[], [], [], [], []]
             for key, text, found, *_ in rows:
                 blocks = block_hashes(text, block)
                 hits = np.append(0, np.cumsum(is_found(blocks, found)))
@@ -73,40 +75,42 @@ def repeats(docs: DataFrame, block: int = BLOCK) -> DataFrame:
                     continue
                 near = np.flatnonzero(hits[block + 1:] > hits[:-block - 1])  # passages that hold a hit
                 for column, values in zip(columns, (
-                        mix(sliding_least(blocks, block + 1)[near]) % np.uint64(tasks), np.full(len(near), key), near,
+                        mix(sliding_least(blocks, block + 1)[near]) % np.uint64(tasks), np.full(len(near), key),
+                        np.full(len(near), zlib.crc32(text.encode()), np.uint32), near,
                         _joined(blocks[:-block], blocks[block:])[near])):
                     column.append(values)
             if not columns[0]:
                 continue
-            task, owner, start, passage = map(np.concatenate, columns)
+            task, owner, body, start, passage = map(np.concatenate, columns)
             order = np.argsort(task, kind="stable")
-            task, owner, start, passage = task[order].astype(np.int32), owner[order], start[order], passage[order]
+            task, owner, body, start, passage = task[order].astype(np.int32), owner[order], body[order], start[order], passage[order]
             groups = run_starts(task)
-            runs = run_starts(task, owner, start - np.arange(len(start)))
+            runs = run_starts(task, owner, body, start - np.arange(len(start)))
             cuts = np.searchsorted(runs, groups)
             yield pa.record_batch([
-                pa.array(task[groups]), packed(owner[runs], cuts), packed(start[runs].astype(np.uint32), cuts),
+                pa.array(task[groups]), packed(owner[runs], cuts), packed(body[runs], cuts), packed(start[runs].astype(np.uint32), cuts),
                 packed(np.diff(np.append(runs, len(task))).astype(np.uint32), cuts), packed(passage, groups)],
-                ["task", "docs", "starts", "sizes", "passages"])
+                ["task", "docs", "texts", "starts", "sizes", "passages"])
 
     def extend(table: pa.Table) -> pa.Table:
         sizes = unpacked(table["sizes"], np.uint32).astype(np.int64)
         owner = np.repeat(unpacked(table["docs"], np.int64), sizes)
+        body = np.repeat(unpacked(table["texts"], np.uint32), sizes)
         start = np.repeat(unpacked(table["starts"], np.uint32).astype(np.int64) - np.cumsum(sizes) + sizes, sizes) + np.arange(len(owner))
         passage = unpacked(table["passages"], np.uint64)
         order = np.argsort(passage)
         groups = run_starts(passage[order])
         least = np.minimum.reduceat(owner[order], groups)
         gone = np.sort(order[np.repeat(least, np.diff(np.append(groups, len(order)))) < owner[order]])
-        owner, start = owner[gone], start[gone]
-        first = run_starts(owner, start - np.arange(len(gone)))
+        owner, body, start = owner[gone], body[gone], start[gone]
+        first = run_starts(owner, body, start - np.arange(len(gone)))
         last = np.append(first[1:], len(gone))[:len(first)] - 1
-        return packed_spans(owner[first], start[first], start[last] + 2 * block)
+        return packed_spans(owner[first], body[first], start[first], start[last] + 2 * block)
 
     shared = shared_keys(docs, lambda text: _keys(text, block))
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
     sent = docs.join(shared, "doc_id").select("doc_id", "text", "found", *others).mapInArrow(
-        send, "task int, docs binary, starts binary, sizes binary, passages binary")
+        send, "task int, docs binary, texts binary, starts binary, sizes binary, passages binary")
     return spans_by_document(sent.groupBy("task").applyInArrow(extend, "doc_id long, spans binary"))
 
 
@@ -118,9 +122,10 @@ def without_repeats(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     def cut(bodies: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
         for text, found in zip(bodies, spans):
-            words = (text or "").encode().split()
+            raw = (text or "").encode()
+            words = raw.split()
             n = len(words)
-            for start, end in reversed(merged_spans(None if found is None else list(found))):
+            for start, end in reversed(merged_spans(found, raw)):
                 del words[start:end]
             rows.append((b" ".join(words).decode(), n, n - len(words)))
         return pd.DataFrame(rows, columns=["kept", "n_words", "n_removed"])

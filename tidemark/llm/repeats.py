@@ -10,12 +10,15 @@ Operators on repeated passages work in three steps, each with its own shuffle:
 
 Rows hold packed arrays for many places, so a place costs a few bytes. Tasks are many
 and small; their number follows the session's shuffle partitions. Document ids are
-integers; rows without one take no part.
+integers; rows without one take no part. Rows with equal ids count as one document when
+it comes to which was first, but spans name the text they belong to by its checksum, so
+each row is only cut where its own text repeats another document's.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -114,29 +117,32 @@ def is_found(keys: np.ndarray, found: list[bytes]) -> np.ndarray:
     return np.isin((keys >> np.uint64(32)).astype(np.uint32) & np.uint32(0xFFFFFFFE), np.frombuffer(b"".join(found), np.uint32))
 
 
-def packed_spans(owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
-    """One row per document with its spans as pairs of unsigned 32-bit integers."""
-    order = np.lexsort((starts, owner))
-    owner, spans = owner[order], np.stack([starts[order], ends[order]], axis=1).astype(np.uint32)
+def packed_spans(owner: np.ndarray, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+    """One row per document and text checksum: that checksum, then the spans as pairs of unsigned 32-bit integers."""
+    order = np.lexsort((starts, text, owner))
+    owner, text, spans = owner[order], text[order].astype(np.uint64), np.stack([starts[order], ends[order]], axis=1).astype(np.uint32)
     if len(owner):  # spans that touch are one
-        reach = run_starts(owner)
-        new = np.ones(len(owner), bool)
-        new[1:] = (owner[1:] != owner[:-1]) | (spans[1:, 0] > spans[:-1, 1])
-        new[reach] = True
+        new = np.append(True, spans[1:, 0] > spans[:-1, 1])
+        new[run_starts(owner, text)] = True
         first = np.flatnonzero(new)
         spans = np.stack([spans[first, 0], np.maximum.reduceat(spans[:, 1], first)], axis=1)
-        owner = owner[first]
-    rows = run_starts(owner)
-    return pa.table({"doc_id": owner[rows], "spans": packed(np.ascontiguousarray(spans).view(np.uint64).reshape(-1), rows)})
+        owner, text = owner[first], text[first]
+    rows = run_starts(owner, text)
+    values = np.insert(np.ascontiguousarray(spans).view(np.uint64).reshape(-1), rows, text[rows])
+    return pa.table({"doc_id": owner[rows], "spans": packed(values, rows + np.arange(len(rows)))})
 
 
 def spans_by_document(spans: DataFrame) -> DataFrame:
     return spans.groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
 
 
-def merged_spans(spans: list[bytes] | None) -> list[tuple[int, int]]:
-    """All spans of a document in order, those that overlap or touch as one."""
-    pairs = np.frombuffer(b"".join(spans or []), np.uint32).reshape(-1, 2)
+def merged_spans(spans: Iterable[bytes] | None, raw: bytes) -> list[tuple[int, int]]:
+    """All spans of a text in order, those that overlap or touch as one."""
+    rows = [np.frombuffer(row, np.uint64) for row in (() if spans is None else spans)]
+    if not rows:
+        return []
+    own = zlib.crc32(raw)
+    pairs = np.concatenate([np.zeros(0, np.uint64), *(row[1:] for row in rows if row[0] == own)]).view(np.uint32).reshape(-1, 2)
     merged: list[list[int]] = []
     for start, end in pairs[np.argsort(pairs[:, 0])].tolist():
         if merged and start <= merged[-1][1]:
