@@ -140,6 +140,16 @@ def test_decode_archive_job_and_pane_archive_layout(spark, tmp_path):
                                "message_id string, publish_ms long, event_ms long, id string, type_code int, "
                                "timestamp long")
     archive = panes.accumulated_archive(panes.classify(df))
-    jobs.write_pane_archive(archive, str(tmp_path / "panes"))
+    jobs.write_pane_archive(panes.classify(df), str(tmp_path / "panes"))
     back = sorted(tuple(r) for r in read_pane_archive(spark, str(tmp_path / "panes")).collect())
     assert back == sorted(tuple(r) for r in archive.collect())
+
+
+def test_rows_appended_during_a_replace_are_kept(spark, tmp_path):
+    spark.sql(f"CREATE TABLE orders_replaced (id STRING, timestamp STRING) USING parquet LOCATION '{tmp_path}/t'")
+    spark.sql("INSERT INTO orders_replaced VALUES ('a', '2'), ('a', '1')")
+    once = spark.table("orders_replaced").groupBy("id").agg(F.min("timestamp").alias("timestamp"))
+    spark.sql("INSERT INTO orders_replaced VALUES ('b', '3')")
+    assert sorted(tuple(r) for r in jobs.replace_table(once, "orders_replaced").collect()) == [("a", "1"), ("b", "3")]
+    again = spark.createDataFrame([("c", "4")], "id string, timestamp string")
+    assert [tuple(r) for r in jobs.replace_table(again, "orders_replaced").collect()] == [("c", "4")]

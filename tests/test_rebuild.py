@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from tidemark.functions.record import read_record
+from tidemark.functions.record import encode_record, read_record
 from tidemark.operators import archive as arc
 from tidemark.operators import messages as msg
 from tidemark.operators import panes
@@ -99,3 +99,15 @@ def test_minute_counts_give_the_panes_of_single_events(spark):
     assert got[30].dropped == single.where("status = 'DROPPED'").count()
     none = panes.lateness_settings(panes.classify(panes.minute_counts(events.limit(0))), [0, 30]).collect()
     assert [(r.dropped, r.dropped_share, r.windows_affected) for r in none] == [(0, None, 0)] * 2
+
+
+def test_a_busy_hour_is_written_by_several_tasks(spark, tmp_path):
+    rows = [(f"m{i}", i % 2, f"x{i}") for i in range(300)]
+    log = spark.createDataFrame(rows, "message_id string, hour int, id string").select(
+        "message_id", F.lit(None).cast("string").alias("ordering_key"), F.current_timestamp().alias("publish_time"),
+        encode_record(F.col("id"), F.lit(0), F.lit(5)).alias("data"),
+        F.create_map(F.lit("timestamp"), (F.col("hour") * 3_600_000).cast("string")).alias("attributes"))
+    rebuild.rebuild_archive_job(log, str(tmp_path / "archive"), str(tmp_path / "q"), lines_a_file=20)
+    hours = [list(path.glob("part-*")) for path in (tmp_path / "archive").glob("window=*")]
+    assert len(hours) == 2 and all(len(files) > 2 for files in hours)
+    assert spark.read.text(str(tmp_path / "archive")).count() == 300

@@ -13,9 +13,11 @@ from tidemark.functions.times import iso_millis
 from tidemark.operators import panes
 from tidemark.operators.archive import orders_from_archive, window_type_counts
 from tidemark.operators.messages import valid_events
-from tidemark.plans.jobs import read_archive_files
+from tidemark.plans.jobs import read_latest_panes, write_pane_archive
 from tidemark.sources.messages import LOG_SCHEMA
 from tidemark.streaming import jobs
+from tidemark.streaming.once import BrokerIngest, ExactlyOnceOrders
+from tidemark.streaming.pane_files import current_panes, latest_lines
 from tidemark.streaming.panes import read_once_archive, read_pane_archive
 from tidemark.streaming.sessions import read_store_sessions
 
@@ -181,7 +183,8 @@ def test_stream_cut_within_minutes_matches_replay(spark, tmp_path):
     assert sum(r.rows for r in jobs.read_window_counts(spark, counts).collect()) == accepted.count()
 
     # The archive operators read what the stream wrote, all shards of the latest panes.
-    lines = read_archive_files(spark, archive)
+    lines = latest_lines(spark, archive)
+    assert current_panes(spark, archive).count() > lines.select("file_name").distinct().count()
     true_counts = {(r.window_start, r.type): r.events for r in window_type_counts(lines).collect()}
     assert true_counts == {(r.window_start, r.type): r["count"] for r in accepted.groupBy(
         F.timestamp_millis("window_ms").alias("window_start"), "type").count().collect()}
@@ -278,3 +281,56 @@ def test_sessions_do_not_depend_on_micro_batches(spark, tmp_path):
             sessions, late = _run_sessions(spark, source, tmp_path)
     assert _sessions(sessions) == _sessions(q.store_sessions(spark, data_dir("sf0.001")))
     assert late == []
+
+
+def test_only_files_of_latest_panes_are_read(spark, tmp_path):
+    """Files of earlier panes can even go between listing and reading."""
+    df = spark.createDataFrame([(f"m{i}", 1704103200000 + 60_000 * i, 1704103200000 + 61_000 * i, "x", 0, 0) for i in range(6)],
+                               "message_id string, publish_ms long, event_ms long, id string, type_code int, timestamp long")
+    write_pane_archive(panes.classify(df), str(tmp_path / "panes"))
+    lines = latest_lines(spark, str(tmp_path / "panes"))
+    files = sorted((tmp_path / "panes").glob("batch_id=*/window=*/part-*"))
+    for path in files[:-1]:
+        path.unlink()
+    assert len(files) == 6 and lines.count() == 6
+    names = [f"orders-20240101T1000Z-20240101T1100Z-pane-{i}-00000-of-00001" for i in (0, 2, 10)]
+    (tmp_path / "writer").mkdir()
+    for name in names:
+        (tmp_path / "writer" / name).write_text(f"{name}\n\n")
+    lines = read_latest_panes(spark, str(tmp_path / "writer"))
+    for name in names[:-1]:
+        (tmp_path / "writer" / name).unlink()
+    assert sorted(r.value for r in lines.collect()) == ["", names[-1]]
+
+
+def test_orders_once_over_batches(spark, tmp_path):
+    """Made-up batches: repeats within one, in the next, after a replay, and published long before."""
+    name = f"orders_{uuid.uuid4().hex[:6]}"
+    spark.sql(f"CREATE TABLE {name} (message_id STRING, id STRING, timestamp STRING) USING parquet LOCATION '{tmp_path}/t'")
+    sink = ExactlyOnceOrders(name, str(tmp_path / "commits"), str(tmp_path / "ids"), horizon_ms=100)
+    batches = [[("a", 0), ("a", 0), ("b", 50)], [("b", 50), ("c", 1000)], [("a", 0), ("d", 10), ("c", 1000), ("e", 2000)], [("e", 2000)]]
+    for n, rows in enumerate(batches):
+        batch = spark.createDataFrame([(key, "x", "t", ms) for key, ms in rows], "message_id string, id string, timestamp string, publish_ms long")
+        sink(batch, n)
+        if n == 1:  # a new run replays the batch
+            sink = ExactlyOnceOrders(name, str(tmp_path / "commits"), str(tmp_path / "ids"), horizon_ms=100)
+            sink(batch, n)
+    assert sorted(r.message_id for r in spark.table(name).collect()) == list("abcde")
+    assert [r.message_id for r in spark.read.parquet(str(tmp_path / "ids" / "batch_id=3")).collect()] == ["e"]
+
+
+def test_broker_state_is_one_offset_a_partition(spark, tmp_path):
+    """Made-up records, fetched again within a batch, in later ones and after a restart."""
+    from tidemark.sources.messages import BROKER_SCHEMA
+    ingest = BrokerIngest(*(str(tmp_path / name) for name in ("log", "quarantine", "offsets")))
+    for n, offsets in enumerate([[1, 2, 2], [2, 5], [1, 5, 6], [6, 9]]):
+        rows = [("t", p, o, _t(1, 1), 0, None, b"" if o != 5 else None, None) for o in offsets for p in (0, 1)]
+        by_name = dict(zip(("topic", "partition", "offset", "timestamp", "timestampType", "key", "value", "headers"), zip(*rows)))
+        batch = spark.createDataFrame(list(zip(*(by_name[field] for field in BROKER_SCHEMA.names))), BROKER_SCHEMA)
+        ingest(batch, n)
+        if n == 2:
+            ingest = BrokerIngest(*(str(tmp_path / name) for name in ("log", "quarantine", "offsets")))
+            ingest(batch, n)
+    assert sorted(r.message_id for r in spark.read.parquet(str(tmp_path / "log")).collect()) == sorted(f"t:{p}:{o}" for o in (1, 2, 6, 9) for p in (0, 1))
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 2
+    assert sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "offsets" / "batch_id=3")).collect()) == [("t", 0, 9), ("t", 1, 9)]

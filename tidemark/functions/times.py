@@ -21,9 +21,9 @@ DAY_MS = 86_400_000
 RFC3339 = r"^(\d{4}-\d{2}-\d{2})T(\d{2}):(\d{2}):(\d{2})(\.(\d+))?(Z|[+-]\d{2}:\d{2})\z"
 EPOCH_DIGITS = r"^-?[0-9]+\z"
 
-# Instants that Spark timestamps and the ISO text form can hold (years 0001 to 9999).
-_MIN_MS = -62_135_596_800_000
-_MAX_MS = 253_402_300_799_999
+# Milliseconds whose microseconds fit a Spark timestamp; the least is the start of a day, so that windows fit too.
+_MAX_MS = ((1 << 63) - 1) // 1000
+_MIN_MS = -(_MAX_MS // DAY_MS) * DAY_MS
 
 # Text form of an instant: UTC, always three fraction digits.
 ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -95,7 +95,7 @@ def compact_utc_millis(text: Column) -> Column:
 
 def floor_ms(ms: Column, unit_ms: int) -> Column:
     """Start of the epoch-aligned unit holding ms (works for negative ms too)."""
-    return F.floor(ms / F.lit(unit_ms)).cast("long") * unit_ms
+    return ms - F.pmod(ms, F.lit(unit_ms).cast("long"))
 
 
 def utc_date(ms: Column) -> Column:

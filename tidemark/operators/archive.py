@@ -1,8 +1,8 @@
 """The hourly pane archive.
 
 Each writer folder holds one text file per hourly event-time window and pane,
-named ``orders-<start>-<end>-pane-<i>[-last]-<shard>-of-<n>``; the stream's own
-archive has a folder ``pane=<start>-<i>-<timing>`` for each pane instead. Every line
+named ``orders-<start>-<end>-pane-<i>[-last]-<shard>-of-<n>``, with times as
+yyyy-MM-ddTHH:mm:ssZ or, in stores that allow no colons, yyyyMMddTHHmmZ. Every line
 is one record in Base64. Panes accumulate: a window's later pane repeats all lines of
 its earlier panes, so only the greatest pane of a window holds its true content.
 
@@ -24,8 +24,8 @@ from tidemark.functions.times import HOUR_MS, compact_utc_millis, iso_millis, mi
 from tidemark.operators.joins import bounded_side
 
 _WINDOW_TEXT = r"orders-(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z)-(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z)"
-_PANE_FOLDER = r"/pane=(\d{8}T\d{4}Z)-"
-_PANE = r"(?:-pane-|/pane=\d{8}T\d{4}Z-)(\d+)"
+_COMPACT_WINDOW = r"orders-(\d{8}T\d{4}Z)-\d{8}T\d{4}Z-pane-"
+_PANE = r"-pane-(\d+)"
 
 BLANK = "blank"
 BAD_BASE64 = "bad_base64"
@@ -35,14 +35,14 @@ OK = "ok"
 
 
 def folder_of(file_name: Column) -> Column:
-    """The writer folder: the file name up to its last slash or the pane's folder (empty when there is none)."""
-    return F.regexp_extract(file_name, r"^(.*?)(?:/pane=[^/]*)?/[^/]*$", 1)
+    """The writer folder: the file name up to its last slash (empty when there is none)."""
+    return F.regexp_extract(file_name, r"^(.*)/[^/]*$", 1)
 
 
 def window_start_ms(file_name: Column) -> Column:
     """Epoch ms of the window start written in the file name."""
     return F.coalesce(rfc3339_millis(F.regexp_extract(file_name, _WINDOW_TEXT, 1)),
-                      compact_utc_millis(F.regexp_extract(file_name, _PANE_FOLDER, 1)))
+                      compact_utc_millis(F.regexp_extract(file_name, _COMPACT_WINDOW, 1)))
 
 
 def pane_index_of(file_name: Column) -> Column:
@@ -53,32 +53,34 @@ def is_last_pane(file_name: Column) -> Column:
     return F.regexp_extract(file_name, _PANE + r"-last", 1) != ""
 
 
+def _file_facts() -> list[Column]:
+    """Folder, window start, pane index and last mark, from a file's name."""
+    name = F.col("file_name")
+    return [folder_of(name).alias("folder"), window_start_ms(name).alias("window_ms"),
+            pane_index_of(name).alias("pane_index"), is_last_pane(name).alias("is_last")]
+
+
 def archive_files(lines: DataFrame) -> DataFrame:
     """One row per archive file: folder, window start, pane index, last mark, line count."""
-    per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
-    return per_file.select(
-        "file_name",
-        folder_of(F.col("file_name")).alias("folder"),
-        window_start_ms(F.col("file_name")).alias("window_ms"),
-        pane_index_of(F.col("file_name")).alias("pane_index"),
-        is_last_pane(F.col("file_name")).alias("is_last"),
-        "lines")
-
-
-def latest_pane_files(lines: DataFrame) -> DataFrame:
-    """The files with the greatest pane index of each folder and window; a pane may have several shards."""
-    files = archive_files(lines)
+    return lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines")).select("file_name", *_file_facts(), "lines")
+
+
+def latest_files(names: DataFrame) -> DataFrame:
+    """Of file names (one row each), those with the greatest pane index of each folder and window; a pane may have several shards."""
     best = Window.partitionBy("folder", "window_ms").orderBy(F.desc("pane_index"))
-    return files.withColumn("_r", F.rank().over(best)).where(F.col("_r") == 1).drop("_r")
+    return names.select("file_name", *_file_facts()).withColumn("_r", F.rank().over(best)).where(F.col("_r") == 1).drop("_r")
 
 
 def latest_pane_lines(lines: DataFrame) -> DataFrame:
     """Lines of the latest pane of each folder and window, unchanged, plus window_ms.
 
-    The file table has one row per file; it is materialised and broadcast when
+    Lines that have a window_ms were chosen already, when their files were listed. The
+    file table has one row per file; it is materialised and broadcast when
     its row count is within the limit, and joined by a shuffle otherwise.
     """
-    keep = bounded_side(latest_pane_files(lines).select("file_name", "window_ms"), 200_000)
+    if "window_ms" in lines.columns:
+        return lines
+    keep = bounded_side(latest_files(lines.select("file_name").distinct()).select("file_name", "window_ms"), 200_000)
     return lines.join(keep, "file_name", "inner")
 
 

@@ -19,14 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.record import encode_line
-from tidemark.functions.times import as_utc, compact_utc
+from tidemark.functions.times import as_utc
 from tidemark.operators import archive as arc
 from tidemark.operators import messages as msg
 from tidemark.operators import orders as ords
+from tidemark.operators import panes
 from tidemark.operators import reports as rep
 from tidemark.sources.tables import (
     append_to_table, cut_lineage, require_table, require_text, table_storage,
 )
+from tidemark.sources.text_files import list_files, read_chosen
+from tidemark.streaming.pane_files import write_panes
 
 
 def glob_regex(pattern: str) -> str:
@@ -67,6 +70,18 @@ def read_archive_files(spark: SparkSession, pattern: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file_name"), F.monotonically_increasing_id().alias("line_number"), "value")
 
 
+def read_latest_panes(spark: SparkSession, location: str) -> DataFrame:
+    """Lines of the latest panes of archive text files: file_name, line_number, value, window_ms.
+
+    Files tell their window and pane by name (see ``operators.archive``). They are chosen
+    from the listing, and those of earlier panes are never opened.
+    """
+    require_text(location, "input pattern")
+    latest = arc.latest_files(list_files(spark, location).withColumnRenamed("file_path", "file_name"))
+    lines = read_chosen(spark, location, latest.select(F.col("file_name").alias("file_path"), "window_ms"))
+    return lines.select(F.col("file_path").alias("file_name"), F.monotonically_increasing_id().alias("line_number"), "value", "window_ms")
+
+
 def strict_archive_types(lines: DataFrame) -> DataFrame:
     """Type of every line; the query raises on the first line that is not a known record."""
     decoded = arc.decode_lines(lines)
@@ -112,20 +127,41 @@ def latest_pane_report_job(spark: SparkSession, lines: DataFrame, table: str, qu
     return report
 
 
+def _files_of(table: DataFrame, location: str) -> set[str]:
+    return {path for path in table.inputFiles() if location.split(":", 1)[-1].strip("/") in path}
+
+
 def replace_table(df: DataFrame, table: str) -> DataFrame:
-    """Atomically replace a catalog table's contents with `df`.
+    """Atomically replace a catalog table's contents with `df`, and keep what others append meanwhile.
 
-    The rows go to a new folder beside the table's own first, in the table's
-    format; the table is then pointed at it in one catalog operation. Reading the table while
-    computing `df` is therefore safe.
+    The rows go to a new folder beside the table's own first, in the table's format; the
+    table is then pointed at it in one catalog operation. Reading the table while
+    computing `df` is therefore safe. Files that came to the table after `df` had listed
+    it are carried over as they are, also those that an append in flight adds to the old
+    folder just after the switch.
     """
     spark = df.sparkSession
     require_table(spark, table)
     cols = spark.table(table).columns
     provider, location = table_storage(spark, table)
+
+    def present() -> set[str]:
+        spark.catalog.refreshByPath(location)
+        return _files_of(spark.read.format(provider).schema(spark.table(table).schema).load(location), location)
+
+    def carry_over(known: set[str]) -> set[str]:
+        found = present()
+        if found - known:
+            (spark.read.format(provider).schema(spark.table(table).schema).load(sorted(found - known)).select(*cols)
+             .write.mode("append").format(provider).save(target))
+        return known | found
+
+    known = _files_of(df, location) or present()
     target = f"{location.rstrip('/')}-{uuid.uuid4().hex[:12]}"
     df.select(*cols).write.format(provider).save(target)
+    known = carry_over(known)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
+    carry_over(known)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
@@ -144,11 +180,11 @@ def archive_lines_of(events: DataFrame) -> DataFrame:
     return events.select(encode_line(F.col("id"), F.col("type_code"), F.col("timestamp")).alias("value"))
 
 
-def export_archive(events: DataFrame, out_dir: str, shards: int = 1) -> DataFrame:
-    """Write events as one unwindowed archive of text lines in `shards` files."""
+def export_archive(events: DataFrame, out_dir: str, shards: int | None = None) -> DataFrame:
+    """Write events as one unwindowed archive of text lines, in `shards` files or one for each of the input's partitions."""
     require_text(out_dir, "archive folder")
     lines = archive_lines_of(events)
-    lines.repartition(shards).write.mode("errorifexists").text(out_dir)
+    (lines if shards is None else lines.repartition(shards)).write.mode("errorifexists").text(out_dir)
     return lines
 
 
@@ -254,16 +290,9 @@ def decode_archive_job(lines: DataFrame, events_dir: str, quarantine_dir: str) -
     return good
 
 
-def write_pane_archive(panes: DataFrame, out_dir: str, shards: int = 1) -> None:
-    """Write a pane archive (window_start, pane_index, timing, value) as text files.
-
-    One folder per window and pane, holding `shards` files split by a hash of
-    the line, in the same layout the streaming archive uses.
-    """
+def write_pane_archive(classified: DataFrame, out_dir: str, shards: int = 1) -> None:
+    """Write the pane archive of classified events (see ``operators.panes``) as the stream would in one batch."""
     require_text(out_dir, "archive folder")
-    pane = F.concat_ws("-", compact_utc(F.unix_millis(F.col("window_start"))), F.col("pane_index"), "timing")
-    shard = F.pmod(F.xxhash64("value"), F.lit(shards))
-    writers = panes.sparkSession.sparkContext.defaultParallelism
-    (panes.select(pane.alias("pane"), "value")
-     .repartition(writers, "pane", shard)
-     .write.mode("errorifexists").partitionBy("pane").text(out_dir))
+    table = cut_lineage(panes.pane_table(classified))
+    due = table.select("window_ms", F.col("pane_index").alias("place"), "timing", "batch_ms", "lines")
+    write_panes(panes.lines_by_first_pane(classified, table).withColumnRenamed("first_pane", "place"), due, out_dir, 0, shards)

@@ -14,10 +14,12 @@ from tidemark.functions.times import compact_utc, compact_utc_millis, millis_to_
 from tidemark.operators import archive as arc
 from tidemark.operators import history
 from tidemark.operators import messages as msg
+from tidemark.operators.joins import bounded_side
 from tidemark.sources.tables import (
     ARCHIVE_LINES, BACKFILL, MESSAGES, cut_lineage, read_table, scratch_path,
 )
 
+LINES_A_FILE = 50_000
 SEALED_LINES = "sealed_archive_lines"
 
 
@@ -32,16 +34,21 @@ def repair_quarantine_job(messages: DataFrame, log_dir: str, quarantine_dir: str
     marked.where("not repairable").drop("repairable").write.mode("append").parquet(quarantine_dir)
 
 
-def rebuild_archive_job(messages: DataFrame, archive_dir: str, quarantine_dir: str, shards: int = 1) -> None:
-    """Write every valid message of the log as a line of its hour, in `shards` text files an hour.
+def rebuild_archive_job(messages: DataFrame, archive_dir: str, quarantine_dir: str, lines_a_file: int = LINES_A_FILE) -> None:
+    """Write every valid message of the log as a line of its hour, in text files of about `lines_a_file` lines.
 
-    No message is too late for it. Unusable ones go to the quarantine folder.
+    So a busy hour is written by many tasks. No message is too late for it. Unusable ones
+    go to the quarantine folder.
     """
     decoded = cut_lineage(msg.decode_messages(messages).select(
         *messages.columns, "id", "type_code", "timestamp", "event_ms", "reason"))
-    lines = history.archive_lines_by_hour(decoded).withColumn("window", compact_utc(F.col("window_ms")))
-    shard = F.pmod(F.xxhash64("message_id"), F.lit(shards))
-    lines.repartition("window", shard).select("window", "value").write.partitionBy("window").text(archive_dir)
+    lines = history.archive_lines_by_hour(decoded)
+    files = bounded_side(lines.groupBy("window_ms").agg(F.ceil(F.count(F.lit(1)) / lines_a_file).alias("files")))
+    dealt = lines.join(files, "window_ms").select(
+        compact_utc(F.col("window_ms")).alias("window"), "value", F.pmod(F.xxhash64("message_id"), "files").alias("shard"))
+    # A given number of tasks stays as it is, so an hour's shards are not merged into one task again.
+    tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt.repartition(tasks, "window", "shard").select("window", "value").write.partitionBy("window").text(archive_dir)
     decoded.where(F.col("reason").isNotNull()).select(*messages.columns, "reason").write.parquet(quarantine_dir)
 
 

@@ -19,6 +19,9 @@ from tidemark.sources.messages import publish_events
 from tidemark.sources.tables import (
     ARCHIVE_LINES, BACKFILL, LIVE_ORDERS, MESSAGES, TYPE_REPORTS, read_table, scratch_path,
 )
+from tidemark.streaming import jobs as streams
+from tidemark.streaming.pane_files import latest_lines
+from tidemark.streaming.queries import message_source, run_to_end
 
 
 def _table_of(rows: DataFrame, label: str) -> str:
@@ -120,3 +123,28 @@ def deduplicated_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "deduplicated-log")
     jobs.dedup_log_job(read_table(spark, tables_dir, MESSAGES), out)
     return spark.read.parquet(out)
+
+
+def streamed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders table that the stream job fills from the log, beside its archive."""
+    run, table = scratch_path(spark, "stream-job"), _table_of(spark.createDataFrame([], "id string, timestamp string"), "stream_orders")
+    run_to_end(streams.start_stream_job(spark, message_source(tables_dir), f"{run}/archive", table, f"{run}/checkpoint", trigger="availableNow"))
+    return spark.table(table)
+
+
+def streamed_orders_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders table that a stream fills from the log with each message id once."""
+    rows = spark.createDataFrame([], "message_id string, id string, timestamp string")
+    run, table = scratch_path(spark, "orders-once"), _table_of(rows, "orders_once")
+    run_to_end(streams.start_orders_exactly_once(spark, message_source(tables_dir), table, f"{run}/checkpoint", trigger="availableNow"))
+    return spark.table(table)
+
+
+def streamed_archive_report(spark: SparkSession, tables_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """From log to report: the log archived by the stream, then each archived record of a known type counted once.
+
+    Returns the rows appended to the report table.
+    """
+    run, table = scratch_path(spark, "archive-report"), _table_of(read_table(spark, tables_dir, TYPE_REPORTS), "type_reports")
+    run_to_end(streams.start_pane_archive(spark, message_source(tables_dir), f"{run}/archive", f"{run}/checkpoint", trigger="availableNow"))
+    return jobs.latest_pane_report_job(spark, latest_lines(spark, f"{run}/archive"), table, f"{run}/quarantine", run_time)

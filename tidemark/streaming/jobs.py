@@ -17,8 +17,9 @@ from tidemark.functions.times import HOUR_MS, MINUTE_MS, floor_ms, iso_millis, m
 from tidemark.operators.messages import decode_messages
 from tidemark.operators.orders import filter_orders, project_order_rows
 from tidemark.operators.panes import ALLOWED_LATENESS_MS
-from tidemark.sources.messages import BROKER_SCHEMA, messages_of_broker, read_message_stream
-from tidemark.sources.tables import path_exists, require_table, require_text
+from tidemark.sources.messages import BROKER_SCHEMA, read_message_stream
+from tidemark.sources.tables import require_table, require_text
+from tidemark.streaming.once import BrokerIngest, ExactlyOnceOrders
 from tidemark.streaming.panes import PaneStream
 from tidemark.streaming.sessions import SESSION_GAP_MS, SESSION_LATENESS_MS, SessionStream
 from tidemark.streaming.sinks import TableAppender, latest_per_key, write_batch
@@ -189,13 +190,9 @@ def start_broker_ingest(records: DataFrame, log_dir: str, quarantine_dir: str, c
     `records` has the columns of Spark's Kafka source. Records that cannot be mapped
     go to the quarantine folder, in the log's columns too.
     """
-    def write(batch_df: DataFrame, batch_id: int) -> None:
-        mapped = messages_of_broker(batch_df)
-        write_batch(mapped.where("mapped").drop("mapped"), log_dir, batch_id)
-        write_batch(mapped.where("not mapped").drop("mapped"), quarantine_dir, batch_id)
-
-    once = records.select(*BROKER_SCHEMA.names).dropDuplicates(["topic", "partition", "offset"])
-    return _start(once, checkpoint, trigger, fn=write)
+    ck = require_text(checkpoint, "checkpoint").rstrip("/")
+    return _start(records.select(*BROKER_SCHEMA.names), f"{ck}/query", trigger,
+                  fn=BrokerIngest(log_dir, quarantine_dir, f"{ck}/offsets"))
 
 
 def start_publish_rate(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -220,32 +217,15 @@ def read_publish_rate(spark: SparkSession, out_dir: str) -> DataFrame:
         F.sum("rows").cast("long").alias("rows"), F.count_distinct("ordering_key").alias("stores"))
 
 
-class ExactlyOnceOrders:
-    """Append ORDER rows to a table at most once per message id across batches."""
-
-    def __init__(self, table: str, commits_dir: str):
-        self.appender = TableAppender(table, commits_dir)
-        self.table = table
-
-    def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        spark = batch_df.sparkSession
-        marker = f"{self.appender.commits_dir}/{batch_id}/_DONE"
-        if path_exists(spark, marker):
-            return
-        fresh = batch_df.join(spark.table(self.table).select("message_id"), "message_id", "left_anti")
-        self.appender(fresh.dropDuplicates(["message_id"]), batch_id)
-
-
 def start_orders_exactly_once(spark: SparkSession, source: str, table: str, checkpoint: str,
                               trigger: str = "1 minute", max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """ORDER rows keyed by message id, deduplicated in the stream's state and against the table."""
+    """Append ORDER rows to `table`, each message id once, across redeliveries and restarts."""
     require_table(spark, table)
     ck = require_text(checkpoint, "checkpoint").rstrip("/")
     valid = valid_stream(spark, source, max_files_per_trigger).where(
         F.col("reason").isNull() & (F.col("type_code") == 0))
-    rows = valid.dropDuplicates(["message_id"]).select(
-        "message_id", "id", iso_millis(F.col("timestamp")).alias("timestamp"))
-    return _start(rows, f"{ck}/query", trigger, fn=ExactlyOnceOrders(table, f"{ck}/commits"))
+    rows = valid.select("message_id", "id", iso_millis(F.col("timestamp")).alias("timestamp"), "publish_ms")
+    return _start(rows, f"{ck}/query", trigger, fn=ExactlyOnceOrders(table, f"{ck}/commits", f"{ck}/message-ids"))
 
 
 def start_store_sessions(spark: SparkSession, source: str, out_dir: str, checkpoint: str,

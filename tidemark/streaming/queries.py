@@ -10,6 +10,7 @@ into micro-batches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.sources.messages import BROKER_SCHEMA
 from tidemark.sources.tables import BROKER_RECORDS, MESSAGES, scratch_path, table_path
@@ -28,7 +29,7 @@ def message_source(tables_dir: str) -> str:
     return single_file_glob(table_path(tables_dir, MESSAGES))
 
 
-def _run(query) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -37,7 +38,7 @@ def _run(query) -> None:
 def stream_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running valid-message counts per type, from a stream over the log."""
     run = scratch_path(spark, "type-counts")
-    _run(jobs.start_type_counts(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
+    run_to_end(jobs.start_type_counts(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
                                 trigger="availableNow"))
     return jobs.read_type_counts(spark, f"{run}/out")
 
@@ -45,7 +46,7 @@ def stream_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_order_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live count of valid ORDER messages, from a stream over the log."""
     run = scratch_path(spark, "order-counter")
-    _run(jobs.start_order_counter(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
+    run_to_end(jobs.start_order_counter(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
                                   trigger="availableNow"))
     return jobs.read_order_counter(spark, f"{run}/out")
 
@@ -53,7 +54,7 @@ def stream_order_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_quarantine_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unusable messages per publish hour and reason, kept live by a stream over the log."""
     run = scratch_path(spark, "quarantine-rates")
-    _run(jobs.start_quarantine_rates(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
+    run_to_end(jobs.start_quarantine_rates(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
                                      trigger="availableNow"))
     return jobs.read_quarantine_rates(spark, f"{run}/out")
 
@@ -61,7 +62,7 @@ def stream_quarantine_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_first_seen_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each event id's first-arriving message, from a stream with unexpiring state."""
     run = scratch_path(spark, "first-seen")
-    _run(jobs.start_first_seen(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
+    run_to_end(jobs.start_first_seen(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
                                trigger="availableNow"))
     return jobs.read_first_seen(spark, f"{run}/out").select("id", "message_id", "publish_time", "type")
 
@@ -69,7 +70,7 @@ def stream_first_seen_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log with redeliveries dropped by a stream, each message id passed once."""
     run = scratch_path(spark, "dedup")
-    _run(jobs.start_dedup_messages(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
+    run_to_end(jobs.start_dedup_messages(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
                                    trigger="availableNow"))
     return spark.read.parquet(f"{run}/out").select(
         "message_id", "publish_time", "ordering_key", "data", "attributes")
@@ -79,14 +80,14 @@ def broker_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message log that a stream of broker records builds."""
     run = scratch_path(spark, "broker-ingest")
     records = spark.readStream.schema(BROKER_SCHEMA).parquet(single_file_glob(table_path(tables_dir, BROKER_RECORDS)))
-    _run(jobs.start_broker_ingest(records, f"{run}/log", f"{run}/quarantine", f"{run}/checkpoint", trigger="availableNow"))
+    run_to_end(jobs.start_broker_ingest(records, f"{run}/log", f"{run}/quarantine", f"{run}/checkpoint", trigger="availableNow"))
     return spark.read.parquet(f"{run}/log").drop("batch_id")
 
 
 def stream_publish_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages and stores per minute of arrival, from a stream over the log."""
     run = scratch_path(spark, "publish-rate")
-    _run(jobs.start_publish_rate(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
+    run_to_end(jobs.start_publish_rate(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
                                  trigger="availableNow"))
     return jobs.read_publish_rate(spark, f"{run}/out")
 
@@ -94,7 +95,7 @@ def stream_publish_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_store_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store activity sessions separated by 30 minutes of silence, from a stream over the log."""
     run = scratch_path(spark, "store-sessions")
-    _run(jobs.start_store_sessions(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
+    run_to_end(jobs.start_store_sessions(spark, message_source(tables_dir), f"{run}/out", f"{run}/checkpoint",
                                    trigger="availableNow"))
     return read_store_sessions(spark, f"{run}/out")
 
@@ -102,7 +103,7 @@ def stream_store_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_late_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows arriving after their window's allowed lateness, diverted by the stream to a side table."""
     run = scratch_path(spark, "late-quarantine")
-    _run(jobs.start_pane_archive(spark, message_source(tables_dir), None, f"{run}/checkpoint",
+    run_to_end(jobs.start_pane_archive(spark, message_source(tables_dir), None, f"{run}/checkpoint",
                                  late_dir=f"{run}/late", trigger="availableNow"))
     return spark.read.parquet(f"{run}/late").select("message_id", "event_time", "publish_time", "window_start")
 
@@ -110,7 +111,7 @@ def stream_late_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_windowed_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted rows per hourly window and type, from the stream with 30 minutes of lateness."""
     run = scratch_path(spark, "window-counts")
-    _run(jobs.start_pane_archive(spark, message_source(tables_dir), None, f"{run}/checkpoint",
+    run_to_end(jobs.start_pane_archive(spark, message_source(tables_dir), None, f"{run}/checkpoint",
                                  counts_dir=f"{run}/counts", trigger="availableNow"))
     return jobs.read_window_counts(spark, f"{run}/counts")
 
@@ -118,7 +119,7 @@ def stream_windowed_type_counts(spark: SparkSession, tables_dir: str) -> DataFra
 def stream_hourly_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The accumulating pane archive written by the stream, read back."""
     run = scratch_path(spark, "pane-archive")
-    _run(jobs.start_pane_archive(spark, message_source(tables_dir), f"{run}/archive", f"{run}/checkpoint",
+    run_to_end(jobs.start_pane_archive(spark, message_source(tables_dir), f"{run}/archive", f"{run}/checkpoint",
                                  trigger="availableNow"))
     return read_pane_archive(spark, f"{run}/archive")
 
@@ -126,6 +127,6 @@ def stream_hourly_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_hourly_archive_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The write-once archive written by the stream, read back."""
     run = scratch_path(spark, "once-archive")
-    _run(jobs.start_pane_archive(spark, message_source(tables_dir), f"{run}/archive", f"{run}/checkpoint",
+    run_to_end(jobs.start_pane_archive(spark, message_source(tables_dir), f"{run}/archive", f"{run}/checkpoint",
                                  accumulate=False, trigger="availableNow"))
     return read_once_archive(spark, f"{run}/archive")
