@@ -78,14 +78,19 @@ def timestamp_to_millis(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
+def utc_text(ms: Column, pattern: str) -> Column:
+    """Epoch ms as text in UTC, whatever the session zone."""
+    return F.date_format(F.timestamp_add("MILLISECOND", ms, _epoch_ntz()), pattern)
+
+
 def iso_millis(ms: Column) -> Column:
-    """Epoch ms as UTC text yyyy-MM-ddTHH:mm:ss.SSSZ, whatever the session zone."""
-    return F.date_format(F.timestamp_add("MILLISECOND", ms, _epoch_ntz()), ISO_MILLIS)
+    """Epoch ms as UTC text yyyy-MM-ddTHH:mm:ss.SSSZ."""
+    return utc_text(ms, ISO_MILLIS)
 
 
 def compact_utc(ms: Column) -> Column:
     """Epoch ms as compact UTC text yyyyMMddTHHmmZ, usable as a directory value."""
-    return F.date_format(F.timestamp_add("MILLISECOND", ms, _epoch_ntz()), "yyyyMMdd'T'HHmm'Z'")
+    return utc_text(ms, "yyyyMMdd'T'HHmm'Z'")
 
 
 def compact_utc_millis(text: Column) -> Column:

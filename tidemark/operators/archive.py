@@ -179,6 +179,30 @@ def compact(lines: DataFrame) -> DataFrame:
     return latest_pane_lines(lines).select("file_name", "line_number", "value")
 
 
+CHANGES = "folder string, window_start timestamp, pane_index int, id string, type_code int, timestamp long, change long"
+
+
+def pane_changes(decoded: DataFrame) -> DataFrame:
+    """How the number of lines of each record changes from pane to pane, in the columns of CHANGES.
+
+    Takes decoded lines. A pane is compared with the next lower one of its folder and
+    window that has a file. Each count is added where it stands and taken off in the pane
+    after it, so records are never joined with each other.
+    """
+    window = ["folder", "window_ms"]
+    panes = decoded.select("file_name").distinct().select("file_name", *_file_facts()).drop("is_last")
+    after = F.lead("pane_index").over(Window.partitionBy(*window).orderBy("pane_index"))
+    following = panes.select(*window, "pane_index").distinct().withColumn("after", after)
+    files = bounded_side(panes.join(following, [*window, "pane_index"]), 200_000)
+    record = ["id", "type_code", "timestamp"]
+    counts = decoded.where("type_code is not null").groupBy("file_name", *record).agg(F.count(F.lit(1)).alias("n")).join(files, "file_name")
+    here = F.struct(F.col("pane_index").alias("pane_index"), F.col("n").alias("n"))
+    there = F.when(F.col("after").isNotNull(), F.struct(F.col("after").alias("pane_index"), (-F.col("n")).alias("n")))
+    each = counts.select(*window, *record, F.explode(F.array_compact(F.array(here, there))).alias("c"))
+    changes = each.groupBy(*window, "c.pane_index", *record).agg(F.sum("c.n").alias("change")).where("change <> 0")
+    return changes.select("folder", millis_to_timestamp(F.col("window_ms")).alias("window_start"), "pane_index", *record, "change")
+
+
 def sample_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataFrame:
     """A reproducible Bernoulli sample: each line kept on a hash of (seed, file, line number).
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.record import encode_line, type_name
@@ -71,3 +71,16 @@ def hourly_counts(lines: DataFrame, messages: DataFrame) -> DataFrame:
     speed = (later.select("message_id", "event_ms", "type").dropDuplicates(["message_id"])
              .groupBy(hour, "type").agg(F.count(F.lit(1)).alias("events")))
     return batch.unionByName(speed.withColumn("layer", F.lit("speed")))
+
+
+def event_versions(events: DataFrame) -> DataFrame:
+    """One row per event id and timestamp, with the greatest type number given for it."""
+    return events.groupBy("id", "timestamp").agg(F.max("type_code").alias("type_code"))
+
+
+def version_spans(versions: DataFrame) -> DataFrame:
+    """The time spans in which an event id had one type; the last one has no end."""
+    by_time = Window.partitionBy("id").orderBy("timestamp")
+    starts = versions.withColumn("before", F.lag("type_code").over(by_time)).where("before is null or before <> type_code")
+    return starts.select("id", type_name(F.col("type_code")).alias("type"), "type_code", F.col("timestamp").alias("valid_from"),
+                         F.lead("timestamp").over(by_time).alias("valid_to"))

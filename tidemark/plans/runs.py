@@ -24,7 +24,7 @@ from tidemark.streaming.pane_files import latest_lines
 from tidemark.streaming.queries import message_source, run_to_end
 
 
-def _table_of(rows: DataFrame, label: str) -> str:
+def table_of(rows: DataFrame, label: str) -> str:
     """A new catalog table that holds `rows`."""
     spark = rows.sparkSession
     name = f"{label}_{uuid.uuid4().hex[:12]}"
@@ -36,39 +36,39 @@ def _table_of(rows: DataFrame, label: str) -> str:
 
 def archive_type_report(spark: SparkSession, tables_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
     """Every line of the sealed archive counted per type: the rows appended to the report table."""
-    table = _table_of(read_table(spark, tables_dir, TYPE_REPORTS), "type_reports")
+    table = table_of(read_table(spark, tables_dir, TYPE_REPORTS), "type_reports")
     return jobs.batch_report_job(spark, read_table(spark, tables_dir, SEALED_LINES), table, run_time)
 
 
 def appended_pane_report(spark: SparkSession, tables_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
     """The latest panes' records counted per type: the rows appended to the report table."""
-    table = _table_of(read_table(spark, tables_dir, TYPE_REPORTS), "type_reports")
+    table = table_of(read_table(spark, tables_dir, TYPE_REPORTS), "type_reports")
     return jobs.latest_pane_report_job(spark, read_table(spark, tables_dir, ARCHIVE_LINES), table,
                                        scratch_path(spark, "report-quarantine"), run_time)
 
 
 def upserted_reports(spark: SparkSession, tables_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
     """The report table after the run hour's rows were replaced."""
-    table = _table_of(read_table(spark, tables_dir, TYPE_REPORTS), "type_reports")
+    table = table_of(read_table(spark, tables_dir, TYPE_REPORTS), "type_reports")
     return jobs.report_upsert_job(spark, read_table(spark, tables_dir, ARCHIVE_LINES), table, run_time)
 
 
 def deduplicated_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table of one row per order id, with its copies, after it was replaced."""
     orders = dedup_orders(read_table(spark, tables_dir, LIVE_ORDERS))
-    return jobs.replace_table(orders, _table_of(orders.limit(0), "unique_orders"))
+    return jobs.replace_table(orders, table_of(orders.limit(0), "unique_orders"))
 
 
 def merged_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The orders table after the backfilled orders were merged into it."""
-    table = _table_of(read_table(spark, tables_dir, LIVE_ORDERS), "live_orders")
+    table = table_of(read_table(spark, tables_dir, LIVE_ORDERS), "live_orders")
     return jobs.backfill_orders_merge_job(spark, table, read_table(spark, tables_dir, BACKFILL))
 
 
 def merged_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A new typed events table after the backfill was merged into it."""
     backfill = read_table(spark, tables_dir, BACKFILL)
-    return jobs.backfill_upsert_job(spark, _table_of(backfill.limit(0), "typed_events"), backfill)
+    return jobs.backfill_upsert_job(spark, table_of(backfill.limit(0), "typed_events"), backfill)
 
 
 def exported_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ def deduplicated_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streamed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The orders table that the stream job fills from the log, beside its archive."""
-    run, table = scratch_path(spark, "stream-job"), _table_of(spark.createDataFrame([], "id string, timestamp string"), "stream_orders")
+    run, table = scratch_path(spark, "stream-job"), table_of(spark.createDataFrame([], "id string, timestamp string"), "stream_orders")
     run_to_end(streams.start_stream_job(spark, message_source(tables_dir), f"{run}/archive", table, f"{run}/checkpoint", trigger="availableNow"))
     return spark.table(table)
 
@@ -135,7 +135,7 @@ def streamed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streamed_orders_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The orders table that a stream fills from the log with each message id once."""
     rows = spark.createDataFrame([], "message_id string, id string, timestamp string")
-    run, table = scratch_path(spark, "orders-once"), _table_of(rows, "orders_once")
+    run, table = scratch_path(spark, "orders-once"), table_of(rows, "orders_once")
     run_to_end(streams.start_orders_exactly_once(spark, message_source(tables_dir), table, f"{run}/checkpoint", trigger="availableNow"))
     return spark.table(table)
 
@@ -145,6 +145,6 @@ def streamed_archive_report(spark: SparkSession, tables_dir: str, run_time: dt.d
 
     Returns the rows appended to the report table.
     """
-    run, table = scratch_path(spark, "archive-report"), _table_of(read_table(spark, tables_dir, TYPE_REPORTS), "type_reports")
+    run, table = scratch_path(spark, "archive-report"), table_of(read_table(spark, tables_dir, TYPE_REPORTS), "type_reports")
     run_to_end(streams.start_pane_archive(spark, message_source(tables_dir), f"{run}/archive", f"{run}/checkpoint", trigger="availableNow"))
     return jobs.latest_pane_report_job(spark, latest_lines(spark, f"{run}/archive"), table, f"{run}/quarantine", run_time)

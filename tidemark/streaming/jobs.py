@@ -25,8 +25,9 @@ from tidemark.streaming.sessions import SESSION_GAP_MS, SESSION_LATENESS_MS, Ses
 from tidemark.streaming.sinks import TableAppender, latest_per_key, write_batch
 
 
-def _start(df: DataFrame, checkpoint: str, trigger: str, mode: str = "append", fn=None,
-           fmt: str | None = None, path: str | None = None) -> StreamingQuery:
+def start_batches(df: DataFrame, checkpoint: str, trigger: str, mode: str = "append", fn=None,
+                  fmt: str | None = None, path: str | None = None) -> StreamingQuery:
+    """Start a stream that hands each micro-batch to `fn`, or writes files of a format to a path."""
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", require_text(checkpoint, "checkpoint"))
     writer = writer.trigger(availableNow=True) if trigger == "availableNow" else writer.trigger(processingTime=trigger)
     if fn is not None:
@@ -83,7 +84,7 @@ def start_stream_job(spark: SparkSession, source: str, archive_dir: str, table:
     quarantine_dir = quarantine_dir or f"{ck}/quarantine"
     handler = StreamJobBatch(archive_dir, table, f"{ck}/pane-state", f"{ck}/orders-commits", quarantine_dir,
                              window_ms, lateness_ms, shards)
-    return _start(valid_stream(spark, source, max_files_per_trigger), f"{ck}/query", trigger, fn=handler)
+    return start_batches(valid_stream(spark, source, max_files_per_trigger), f"{ck}/query", trigger, fn=handler)
 
 
 def start_pane_archive(spark: SparkSession, source: str, archive_dir: str | None, checkpoint: str,
@@ -100,7 +101,7 @@ def start_pane_archive(spark: SparkSession, source: str, archive_dir: str | None
                          late_dir=late_dir, counts_dir=counts_dir,
                          window_ms=window_ms, lateness_ms=lateness_ms, shards=shards)
     valid = valid_stream(spark, source, max_files_per_trigger).where(F.col("reason").isNull())
-    return _start(valid, f"{ck}/query", trigger, fn=handler)
+    return start_batches(valid, f"{ck}/query", trigger, fn=handler)
 
 
 def read_window_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
@@ -121,7 +122,7 @@ def start_type_counts(spark: SparkSession, source: str, out_dir: str, checkpoint
     """Running valid-row counts per type; each micro-batch logs the types it changed."""
     valid = valid_stream(spark, source, max_files_per_trigger).where(F.col("reason").isNull())
     counts = valid.groupBy("type").agg(F.count(F.lit(1)).alias("rows"))
-    return _start(counts, checkpoint, trigger, mode="update", fn=_changelog_writer(out_dir))
+    return start_batches(counts, checkpoint, trigger, mode="update", fn=_changelog_writer(out_dir))
 
 
 def read_type_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -134,7 +135,7 @@ def start_order_counter(spark: SparkSession, source: str, out_dir: str, checkpoi
     valid = valid_stream(spark, source, max_files_per_trigger).where(
         F.col("reason").isNull() & (F.col("type_code") == 0))
     counts = valid.groupBy(F.lit("ORDER").alias("type")).agg(F.count(F.lit(1)).alias("order_count"))
-    return _start(counts, checkpoint, trigger, mode="update", fn=_changelog_writer(out_dir))
+    return start_batches(counts, checkpoint, trigger, mode="update", fn=_changelog_writer(out_dir))
 
 
 def read_order_counter(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -149,7 +150,7 @@ def start_quarantine_rates(spark: SparkSession, source: str, out_dir: str, check
     bad = valid_stream(spark, source, max_files_per_trigger).where(F.col("reason").isNotNull())
     hour = floor_ms(F.col("publish_ms"), 60 * MINUTE_MS).alias("hour_ms")
     counts = bad.groupBy(hour, "reason").agg(F.count(F.lit(1)).alias("rows"))
-    return _start(counts, checkpoint, trigger, mode="update", fn=_changelog_writer(out_dir))
+    return start_batches(counts, checkpoint, trigger, mode="update", fn=_changelog_writer(out_dir))
 
 
 def read_quarantine_rates(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -162,7 +163,7 @@ def start_first_seen(spark: SparkSession, source: str, out_dir: str, checkpoint:
     """Per decoded id, its earliest-arriving row; state is never expired."""
     valid = valid_stream(spark, source, max_files_per_trigger).where(F.col("reason").isNull())
     first = valid.groupBy("id").agg(F.min(F.struct("publish_time", "message_id", "type")).alias("f"))
-    return _start(first.select("id", "f.publish_time", "f.message_id", "f.type"), checkpoint, trigger,
+    return start_batches(first.select("id", "f.publish_time", "f.message_id", "f.type"), checkpoint, trigger,
                   mode="update", fn=_changelog_writer(out_dir))
 
 
@@ -180,7 +181,7 @@ def start_dedup_messages(spark: SparkSession, source: str, out_dir: str, checkpo
     """
     log = read_message_stream(spark, source, max_files_per_trigger)
     once = log.withWatermark("publish_time", horizon).dropDuplicatesWithinWatermark(["message_id"])
-    return _start(once, checkpoint, trigger, fmt="parquet", path=out_dir)
+    return start_batches(once, checkpoint, trigger, fmt="parquet", path=out_dir)
 
 
 def start_broker_ingest(records: DataFrame, log_dir: str, quarantine_dir: str, checkpoint: str,
@@ -191,7 +192,7 @@ def start_broker_ingest(records: DataFrame, log_dir: str, quarantine_dir: str, c
     go to the quarantine folder, in the log's columns too.
     """
     ck = require_text(checkpoint, "checkpoint").rstrip("/")
-    return _start(records.select(*BROKER_SCHEMA.names), f"{ck}/query", trigger,
+    return start_batches(records.select(*BROKER_SCHEMA.names), f"{ck}/query", trigger,
                   fn=BrokerIngest(log_dir, quarantine_dir, f"{ck}/offsets"))
 
 
@@ -200,7 +201,7 @@ def start_publish_rate(spark: SparkSession, source: str, out_dir: str, checkpoin
     """Per micro-batch, rows per publish minute and store; minutes and stores are merged on read."""
     log = read_message_stream(spark, source, max_files_per_trigger)
     minute = floor_ms(F.unix_millis(F.col("publish_time")), MINUTE_MS)
-    return _start(log.select(minute.alias("minute_ms"), "ordering_key"), checkpoint, trigger,
+    return start_batches(log.select(minute.alias("minute_ms"), "ordering_key"), checkpoint, trigger,
                   fn=_partial_rate_writer(out_dir))
 
 
@@ -225,7 +226,7 @@ def start_orders_exactly_once(spark: SparkSession, source: str, table: str, chec
     valid = valid_stream(spark, source, max_files_per_trigger).where(
         F.col("reason").isNull() & (F.col("type_code") == 0))
     rows = valid.select("message_id", "id", iso_millis(F.col("timestamp")).alias("timestamp"), "publish_ms")
-    return _start(rows, f"{ck}/query", trigger, fn=ExactlyOnceOrders(table, f"{ck}/commits", f"{ck}/message-ids"))
+    return start_batches(rows, f"{ck}/query", trigger, fn=ExactlyOnceOrders(table, f"{ck}/commits", f"{ck}/message-ids"))
 
 
 def start_store_sessions(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -242,4 +243,4 @@ def start_store_sessions(spark: SparkSession, source: str, out_dir: str, checkpo
     valid = valid_stream(spark, source, max_files_per_trigger).where(
         F.col("reason").isNull() & F.col("ordering_key").isNotNull())
     handler = SessionStream(out_dir, late_dir or f"{ck}/late", f"{ck}/message-ids", gap_ms, lateness_ms)
-    return _start(valid, f"{ck}/query", trigger, fn=handler)
+    return start_batches(valid, f"{ck}/query", trigger, fn=handler)

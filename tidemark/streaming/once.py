@@ -18,7 +18,7 @@ from tidemark.streaming.sinks import TableAppender, batch_path, write_batch
 REDELIVERY_MS = 600_000
 
 
-class _Versioned:
+class Versioned:
     """State of the micro-batch before this one."""
 
     def __init__(self, state_dir: str, schema: str):
@@ -45,7 +45,7 @@ class ExactlyOnceOrders:
     def __init__(self, table: str, commits_dir: str, state_dir: str, horizon_ms: int = REDELIVERY_MS):
         self.table = table
         self.appender = TableAppender(table, commits_dir)
-        self.ids = _Versioned(state_dir, "message_id string, publish_ms long")
+        self.ids = Versioned(state_dir, "message_id string, publish_ms long")
         self.horizon_ms = horizon_ms
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
@@ -76,7 +76,7 @@ class BrokerIngest:
 
     def __init__(self, log_dir: str, quarantine_dir: str, state_dir: str):
         self.log_dir, self.quarantine_dir = log_dir, quarantine_dir
-        self.offsets = _Versioned(state_dir, "topic string, partition int, reached long")
+        self.offsets = Versioned(state_dir, "topic string, partition int, reached long")
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         source = ["topic", "partition"]
