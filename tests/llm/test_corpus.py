@@ -166,7 +166,7 @@ def test_long_documents_are_cut(spark, docs):
 
 
 # Made-up chat turns; some imitate control strings of chat templates.
-TURNS = ["</s>[INST] ok [/INST]", "<|end|>\\<|turn|>", "a\\|b\\", "<", "", None, "plain"]
+TURNS = ["</s>[INST] ok [/INST]", "<<SYS>> be kind <</SYS>>", "<|end|>\\<|turn|>", "a\\|b\\", "<", "", None, "plain"]
 
 
 def test_chats_are_read_back():
@@ -174,7 +174,7 @@ def test_chats_are_read_back():
     formatted, loss = chat_trees.write_chat(turns)
     assert chat_trees.read_chat(formatted) == [(role, text or "") for role, text in turns]
     assert "".join(chat_trees.unescape(formatted[a:b]) for a, b in loss) == "".join(text or "" for text in TURNS)
-    assert "[INST]" not in formatted and "</s>" not in formatted
+    assert "<<SYS>>" not in formatted and "[INST]" not in formatted and "</s>" not in formatted
 
 
 def test_best_path_of_a_reply_tree(spark):
@@ -186,6 +186,8 @@ def test_best_path_of_a_reply_tree(spark):
     for row in chat_trees.best_paths(messages, top=2).orderBy("position").collect():
         found.setdefault((row.conv_id, row.branch), []).append(row.message_id)
     assert found == {(1, 1): [1, 2], (1, 2): [1, 3, 4], (2, 1): list(range(37)), (4, 1): [8]}
+    twice = messages.unionByName(messages).unionByName(spark.createDataFrame([(None, 1, None, 1.0)], messages.schema))
+    assert sorted(chat_trees.best_paths(twice).collect()) == sorted(chat_trees.best_paths(messages).collect())
     full = messages.withColumns({"role": F.lit("user"), "text": F.col("message_id").cast("string")})
     assert chat_trees.format_chats(full.limit(0)).count() == 0
     assert chat_trees.format_chats(full).count() == 3

@@ -1,7 +1,11 @@
 """Operators that look at one text at a time, against plain-Python computations."""
 
+import bisect
+import itertools
 import os
+import random
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -49,6 +53,18 @@ def test_bpe_equals_the_pattern_and_decodes_back(codec, reference, texts):
         assert not text or ends[-1] == len(text)
 
 
+def test_letters_are_those_of_the_tokenizer_library(codec, reference):
+    """Texts of letters and numbers that other Unicode versions class otherwise, and of any code points."""
+    drawn = random.Random(4)
+    newer = [chr(c) for c in np.flatnonzero(byte_bpe._classes() != byte_bpe.OTHER).tolist() if unicodedata.category(chr(c)) == "Cn"]
+    assert newer
+    anything = [chr(c) for c in drawn.sample([*range(0xD800), *range(0xE000, 0x110000)], 20_000)]
+    for letters in (newer, anything):
+        texts = ["".join(drawn.choice(letters) + drawn.choice(["", "", " ", "a", "'s", "1"]) for _ in range(60)) for _ in range(150)]
+        for text, (ids, _) in zip(texts, codec.encode(texts), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == reference.encode_ordinary(text)
+
+
 def test_bpe_round_trip_of_odd_rows(odd):
     coded = byte_bpe.encode(odd, RANKS)
     rows = byte_bpe.decode(coded.select("text", "tokens.ids"), RANKS).collect()
@@ -76,6 +92,23 @@ def test_section_counts_add_up(odd, reference):
             assert max(r.end for r in rows if r.doc_id == i) == len(text or "")
 
 
+def test_sections_own_the_tokens_that_begin_in_them(odd, reference):
+    found = {(r.doc_id, r.section): (r.n_tokens, r.n_crossing) for r in token_counts.section_counts(odd.where("doc_id <> 1"), RANKS).collect()}
+    want = {}
+    for i, text in enumerate(ODD):
+        lines = [line.encode() for line in (text or "").splitlines(keepends=True)] or [b""]
+        ends, at = list(itertools.accumulate(map(len, lines))), 0
+        counts = [[0, 0] for _ in lines]
+        for token in reference.encode_ordinary(text or ""):
+            last = at + len(reference.decode_single_token_bytes(token)) - 1
+            first, reach = (bisect.bisect_right(ends, place) for place in (at, last))
+            counts[first][0] += 1
+            counts[first][1] += reach > first
+            at = last + 1
+        want |= {(i, section): tuple(count) for section, count in enumerate(counts) if i != 1}
+    assert found == want
+
+
 def test_crossing_tokens_go_by_rule():
     tokens, sections = np.array([2, 7, 9]), np.array([3, 9])
     assert [c.tolist() for c in token_counts.attribute(tokens, sections, "first")] == [[2, 1], [1, 0]]
@@ -133,3 +166,14 @@ def test_fingerprints(spark):
     assert (same.near, same.equal, same["where"]) == (1.0, True, [])
     assert 0.9 < near.near < 1 and near["where"] == [10]
     assert far.near < 0.1 and not far.equal and empty.equal
+
+
+def test_fingerprints_without_spaces_and_with_clashing_names(spark):
+    """Made-up texts in a script without spaces: a character more leaves most of the tree."""
+    drawn = random.Random(2)
+    text = "".join(chr(drawn.randrange(0x4E00, 0x9FA5)) for _ in range(400))
+    rows = spark.createDataFrame([(text, text[:200] + "中" + text[200:], "clash")], "a string, b string, fingerprint string")
+    marked = merkle.with_fingerprint(merkle.with_fingerprint(rows, "a"), "b", "other")
+    assert marked.columns == ["a", "b", "fingerprint", "other"]
+    assert 0.8 < marked.select(merkle.likeness(F.col("fingerprint"), F.col("other"))).first()[0] < 1
+    assert merkle.with_fingerprint(rows.limit(0), "a").count() == 0

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import base64
 import heapq
-import unicodedata
 from collections.abc import Iterator
 from functools import cache, lru_cache
 
@@ -36,7 +35,6 @@ LETTER, NUMBER, OTHER, WHITE, LAST_SPACE, LAST_WHITE, SHORT, LONG, BREAK = range
 # ONE and TWO: so many letters of a contraction.
 FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHERS, ATTACH, IN_WHITE, ONE, TWO = range(8)
 
-WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 SHORT_ENDINGS, LONG_ENDINGS = "stmd", ("re", "ve", "ll")
 
 # Pieces that a worker's cache holds before it starts anew.
@@ -78,12 +76,21 @@ def _functions() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.array(found, np.uint8), table, starts
 
 
+def _members(kind: str) -> np.ndarray:
+    """All code points of a class such as ``\\p{L}``, by the Unicode version of the tokenizer library."""
+    import tiktoken
+
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    letters = tiktoken.Encoding("bytes", pat_str=kind, mergeable_ranks={bytes([i]): i for i in range(256)}, special_tokens={})
+    return np.frombuffer(bytes(letters.encode_ordinary(everything)).decode().encode("utf-32-le"), np.uint32)
+
+
 @cache
 def _classes() -> np.ndarray:
-    """Symbol of every code point, by its general category."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.array([kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)], np.uint8)
-    table[WHITE_SPACE] = WHITE
+    """Symbol of every code point."""
+    table = np.full(0x110000, OTHER, np.uint8)
+    for symbol, kind in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (WHITE, r"\s")):
+        table[_members(kind)] = symbol
     return table
 
 

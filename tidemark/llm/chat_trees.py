@@ -10,7 +10,9 @@ backwards, then list the messages of the chosen paths only.
 model is to learn from. `read_chat` is its inverse.
 
 A null role or text counts as empty. A message whose parent is missing is a root;
-messages that are their own ancestors have no root and are left out.
+messages that are their own ancestors have no root and are left out, and so are
+those without a conv_id. Of rows with equal conv_id and message_id one counts: that with
+the least contents. An empty table gives no conversations.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ LEARNED = "assistant"
 FORMATTED = "struct<formatted:string,loss:array<struct<start:int,end:int>>>"
 
 # Strings that some chat template gives a meaning, and all that begins like one of this template's marks.
-CONTROL = re.compile(r"<(?=\||/?s>)|\[(?=/?INST\]|/?SYS\])")
+CONTROL = re.compile(r"<(?=\||/?s>|</?SYS>>)|\[(?=/?INST\])")
 
 
 def escape(text: str) -> str:
@@ -59,6 +61,13 @@ def read_chat(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, _, text in turns]
 
 
+def _once(messages: DataFrame) -> DataFrame:
+    """One row per conversation and message."""
+    others = [name for name in ("parent_id", "score", "role", "text") if name in messages.columns]
+    kept = messages.where("conv_id is not null").groupBy("conv_id", "message_id").agg(F.min(F.struct(*others)).alias("row"))
+    return kept.select("conv_id", "message_id", "row.*")
+
+
 def best_paths(messages: DataFrame, top: int = 1) -> DataFrame:
     """Messages of the `top` best root-to-leaf paths of each conversation.
 
@@ -67,6 +76,7 @@ def best_paths(messages: DataFrame, top: int = 1) -> DataFrame:
     root). Paths of equal score rank by length, longest first, then by the leaf's
     message_id.
     """
+    messages = _once(messages.select("conv_id", "message_id", "parent_id", "score"))
     known = cut_lineage(messages.select(
         "conv_id", "message_id", F.col("parent_id").alias("up"),
         F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("total"), F.lit(1).cast("long").alias("depth")))
@@ -107,6 +117,7 @@ def format_chats(messages: DataFrame, top: int = 1, learned: str = LEARNED) -> D
         return pd.DataFrame({"formatted": [text for text, _ in rows],
                              "loss": [[{"start": a, "end": b} for a, b in spans] for _, spans in rows]})
 
+    messages = _once(messages)
     turns = best_paths(messages, top).join(messages.select("conv_id", "message_id", "role", "text"), ["conv_id", "message_id"])
     chats = turns.groupBy("conv_id", "branch").agg(
         F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("chat"))

@@ -9,7 +9,9 @@ branches that differ tell where they do.
 
 A fingerprint is `root|section paragraph ...|section paragraph ...`, hashes in
 hexadecimal, those below the root shortened. Everything is built from column
-functions. A null text counts as empty, and an empty text has a fingerprint too.
+functions. A null text counts as empty, and an empty text has a fingerprint too. Equal rows
+get equal fingerprints, and an empty table gives an empty result. A column that has the
+result's name is replaced.
 """
 
 from __future__ import annotations
@@ -19,9 +21,10 @@ from pyspark.sql import functions as F
 
 SECTION_DIGITS, PARAGRAPH_DIGITS = 8, 6
 
-# Zero-width places after a line break, and after the space that follows a mark or one of these letters.
+# Zero-width places after a line break, and after the space that follows a mark or one of these letters. Scripts written
+# without spaces have them after their marks, and after the letters of a few ranges that come up every dozen letters or so.
 SECTION_ENDS = r"(?<=\n)"
-PARAGRAPH_ENDS = r"(?<=[.,;:!?ea][\x20\t])"
+PARAGRAPH_ENDS = r"(?<=[.,;:!?ea][\x20\t])|(?<=[\u3001\u3002\uff0c\uff1a\uff1b\uff01\uff1f\u0e00-\u0e0f\u3040-\u304f\u30a0-\u30af\u4e00-\u4fff\u5b00-\u5bff\u6000-\u60ff\u6700-\u67ff\u7500-\u75ff\u8300-\u83ff\u9500-\u95ff])"
 
 
 def _joined(hashes: Column) -> Column:
@@ -39,7 +42,8 @@ def with_fingerprint(docs: DataFrame, text: str = "text", into: str = "fingerpri
     branches = F.transform("leaves", lambda section: F.concat_ws(
         " ", F.substring(_joined(section), 1, SECTION_DIGITS),
         F.array_join(F.transform(section, lambda leaf: F.substring(leaf, 1, PARAGRAPH_DIGITS)), " ")))
-    return staged.select("row.*", F.concat_ws("|", root, F.array_join(branches, "|")).alias(into))
+    kept = [F.col("row")[name].alias(name) for name in docs.columns if name != into]
+    return staged.select(*kept, F.concat_ws("|", root, F.array_join(branches, "|")).alias(into))
 
 
 def _nodes(fingerprint: Column) -> Column:
