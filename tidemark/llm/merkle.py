@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 SECTION_DIGITS, PARAGRAPH_DIGITS = 8, 6
 
 # Zero-width places after a line break, and after the space that follows a mark or one of these letters. Scripts written
-# without spaces have them after their marks, and after the letters of a few ranges that come up every dozen letters or so.
+# without spaces have them after their marks, and after the letters of a few ranges that come up every dozen letters or so;
+# a first look at the letter's number alone keeps the others quick.
 SECTION_ENDS = r"(?<=\n)"
-PARAGRAPH_ENDS = r"(?<=[.,;:!?ea][\x20\t])|(?<=[\u3001\u3002\uff0c\uff1a\uff1b\uff01\uff1f\u0e00-\u0e0f\u3040-\u304f\u30a0-\u30af\u4e00-\u4fff\u5b00-\u5bff\u6000-\u60ff\u6700-\u67ff\u7500-\u75ff\u8300-\u83ff\u9500-\u95ff])"
+PARAGRAPH_ENDS = r"(?<=[.,;:!?ea][\x20\t])|(?<=[^\x00-\u0dff])(?<=[\u3001\u3002\uff0c\uff1a\uff1b\uff01\uff1f\u0e00-\u0e0f\u3040-\u304f\u30a0-\u30af\u4e00-\u4fff\u5b00-\u5bff\u6000-\u60ff\u6700-\u67ff\u7500-\u75ff\u8300-\u83ff\u9500-\u95ff])"
 
 
 def _joined(hashes: Column) -> Column:
