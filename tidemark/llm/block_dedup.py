@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import texts
 from tidemark.llm.anchors import mix, sliding_least
-from tidemark.llm.repeats import (in_chunks, is_found, merged_spans, packed, packed_spans, run_starts, shared_keys,
-                                  spans_by_document, task_count, unpacked)
+from tidemark.llm.repeats import (OFTEN, Common, in_chunks, is_found, merged_spans, packed, packed_spans, part_settled, run_starts,
+                                  settled, shared_keys, spans_by_document, task_count, unpacked, with_columns)
 
 BLOCK = 25
 
@@ -61,11 +61,40 @@ def _keys(text: str, block: int) -> np.ndarray:
     return keys
 
 
-def repeats(docs: DataFrame, block: int = BLOCK) -> DataFrame:
-    """doc_id and `spans`: packed spans, in words, of passages that a smaller document has too."""
+def _spans(owner: np.ndarray, body: np.ndarray, start: np.ndarray, length: int) -> pa.Table:
+    """Packed spans of passages in text order; neighbouring passages make one span."""
+    first = run_starts(owner, body, start - np.arange(len(start)))
+    last = np.append(first[1:], len(start))[:len(first)] - 1
+    return packed_spans(owner[first], body[first], start[first], start[last] + length)
+
+
+def _least_owners(passage: np.ndarray, owner: np.ndarray, common: Common) -> np.ndarray:
+    """The least document known to have each passage, among those given and those sent before."""
+    order = np.argsort(passage)
+    groups = run_starts(passage[order])
+    sizes = np.diff(np.append(groups, len(order)))
+    values = passage[order[groups]]
+    least = np.minimum(np.minimum.reduceat(owner[order], groups), common.least(values))
+    often = sizes >= OFTEN
+    if often.any():
+        common.add(values[often], least[often])
+    found = np.empty(len(order), np.int64)
+    found[order] = np.repeat(least, sizes)
+    return found
+
+
+def sent_passages(docs: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Passages around hits, packed by the `task` that compares them.
+
+    A passage that the sending task has seen in a smaller document goes at once; that
+    span is settled (doc_id, spans), and only the least document of each common passage is sent on.
+    """
     tasks = task_count(docs)
+    schema = pa.schema({"task": pa.int32(), "docs": pa.binary(), "texts": pa.binary(), "starts": pa.binary(), "sizes": pa.binary(),
+                        "passages": pa.binary(), "doc_id": pa.int64(), "spans": pa.binary()})
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = Common()
         for rows in in_chunks(batches):
             columns = [[], [], [], [], []]
             for key, text, found, *_ in rows:
@@ -79,20 +108,36 @@ def repeats(docs: DataFrame, block: int = BLOCK) -> DataFrame:
                         np.full(len(near), zlib.crc32(text.encode()), np.uint32), near,
                         _joined(blocks[:-block], blocks[block:])[near])):
                     column.append(values)
-            if not columns[0]:
+            if not sum(map(len, columns[0])):
                 continue
             task, owner, body, start, passage = map(np.concatenate, columns)
-            order = np.argsort(task, kind="stable")
+            gone = owner > _least_owners(passage, owner, common)
+            if gone.any():
+                spans = _spans(owner[gone], body[gone], start[gone], 2 * block)
+                yield with_columns(settled(spans["doc_id"].to_numpy(), spans["spans"].combine_chunks(), "spans", tasks), schema)
+            order = np.flatnonzero(~gone)
+            order = order[np.argsort(task[order], kind="stable")]
             task, owner, body, start, passage = task[order].astype(np.int32), owner[order], body[order], start[order], passage[order]
             groups = run_starts(task)
             runs = run_starts(task, owner, body, start - np.arange(len(start)))
             cuts = np.searchsorted(runs, groups)
-            yield pa.record_batch([
+            yield with_columns(pa.record_batch([
                 pa.array(task[groups]), packed(owner[runs], cuts), packed(body[runs], cuts), packed(start[runs].astype(np.uint32), cuts),
                 packed(np.diff(np.append(runs, len(task))).astype(np.uint32), cuts), packed(passage, groups)],
-                ["task", "docs", "texts", "starts", "sizes", "passages"])
+                ["task", "docs", "texts", "starts", "sizes", "passages"]), schema)
 
+    shared = shared_keys(docs, lambda text: _keys(text, block))
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    return docs.join(shared, "doc_id").select("doc_id", "text", "found", *others).mapInArrow(
+        send, "task int, docs binary, texts binary, starts binary, sizes binary, passages binary, doc_id long, spans binary")
+
+
+def repeats(docs: DataFrame, block: int = BLOCK) -> DataFrame:
+    """doc_id and `spans`: packed spans, in words, of passages that a smaller document has too."""
     def extend(table: pa.Table) -> pa.Table:
+        done, table = part_settled(table, "spans")
+        if not len(table):
+            return done
         sizes = unpacked(table["sizes"], np.uint32).astype(np.int64)
         owner = np.repeat(unpacked(table["docs"], np.int64), sizes)
         body = np.repeat(unpacked(table["texts"], np.uint32), sizes)
@@ -102,16 +147,9 @@ def repeats(docs: DataFrame, block: int = BLOCK) -> DataFrame:
         groups = run_starts(passage[order])
         least = np.minimum.reduceat(owner[order], groups)
         gone = np.sort(order[np.repeat(least, np.diff(np.append(groups, len(order)))) < owner[order]])
-        owner, body, start = owner[gone], body[gone], start[gone]
-        first = run_starts(owner, body, start - np.arange(len(gone)))
-        last = np.append(first[1:], len(gone))[:len(first)] - 1
-        return packed_spans(owner[first], body[first], start[first], start[last] + 2 * block)
+        return pa.concat_tables([done, _spans(owner[gone], body[gone], start[gone], 2 * block)])
 
-    shared = shared_keys(docs, lambda text: _keys(text, block))
-    others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    sent = docs.join(shared, "doc_id").select("doc_id", "text", "found", *others).mapInArrow(
-        send, "task int, docs binary, texts binary, starts binary, sizes binary, passages binary")
-    return spans_by_document(sent.groupBy("task").applyInArrow(extend, "doc_id long, spans binary"))
+    return spans_by_document(sent_passages(docs, block).groupBy("task").applyInArrow(extend, "doc_id long, spans binary"))
 
 
 def without_repeats(docs: DataFrame, block: int = BLOCK) -> DataFrame:

@@ -8,6 +8,12 @@ Operators on repeated passages work in three steps, each with its own shuffle:
    task that sees all of its repeats.
 3. `spans_by_document` brings the spans found there back to their documents.
 
+Copies do not gather in one task. A task that meets a value often settles its repeats
+itself and sends on one or two of them only (`Common`), so a text that a third of all
+documents share costs its receiver a few rows for each sending task. What was settled
+early travels along, spread by doc_id (`settled`). Where a shared passage borders on other
+text, its first and last places differ from document to document and are all sent on.
+
 Rows hold packed arrays for many places, so a place costs a few bytes. Tasks are many
 and small; their number follows the session's shuffle partitions. Document ids are
 integers; rows without one take no part. Rows with equal ids count as one document when
@@ -22,12 +28,17 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.texts import CHUNK
 
 TASKS_PER_PARTITION = 4
+# A value found this often among the texts handled at once is common.
+OFTEN = 4
+# Above every doc_id.
+NOBODY = np.iinfo(np.int64).max
 
 
 def task_count(df: DataFrame) -> int:
@@ -65,21 +76,96 @@ def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
             yield held
 
 
+class Common:
+    """Common values that a task has sent on, each with the least document that it was sent for.
+
+    Once it holds `room` values it starts anew. What it forgot is sent again, which
+    changes no result.
+    """
+
+    def __init__(self, room: int = 100_000) -> None:
+        self.room, self.values, self.owners = room, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def least(self, values: np.ndarray) -> np.ndarray:
+        """The least document that each value was sent for, or NOBODY."""
+        if not len(self.values):
+            return np.full(len(values), NOBODY)
+        at = np.minimum(np.searchsorted(self.values, values), len(self.values) - 1)
+        return np.where(self.values[at] == values, self.owners[at], NOBODY)
+
+    def add(self, values: np.ndarray, owners: np.ndarray) -> None:
+        if len(self.values) < self.room:
+            values, owners = np.append(self.values, values), np.append(self.owners, owners)
+        order = np.lexsort((owners, values))
+        order = order[run_starts(values[order])]
+        self.values, self.owners = values[order], owners[order]
+
+
+def settled(doc_id: np.ndarray, result: pa.Array, name: str, tasks: int) -> pa.RecordBatch:
+    """Results that need no other task's rows, to be sent along with the rows that do."""
+    return pa.record_batch([pa.array((doc_id % tasks).astype(np.int32)), pa.array(doc_id), result], ["task", "doc_id", name])
+
+
+def with_columns(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
+    """The batch with all columns of a schema; those that it lacks are null."""
+    have = set(batch.schema.names)
+    return pa.record_batch([batch[field.name].cast(field.type) if field.name in have else pa.nulls(len(batch), field.type)
+                            for field in schema], schema=schema)
+
+
+def part_settled(table: pa.Table, name: str) -> tuple[pa.Table, pa.Table]:
+    """The results that came along settled, and the other rows."""
+    done = pc.is_valid(table["doc_id"])
+    return table.filter(done).select(["doc_id", name]), table.filter(pc.invert(done))
+
+
+def _settle_keys(keys: np.ndarray, owner: np.ndarray, common: Common) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which keys are known to be shared, and what to send in their place: keys and owners.
+
+    Two documents stand for all that have a common key, so that each other one finds a partner.
+    """
+    known = common.least(keys) < NOBODY
+    rest = np.flatnonzero(~known)
+    if len(rest):
+        order = rest[np.argsort(keys[rest] >> np.uint64(1))]
+        groups = run_starts(keys[order] >> np.uint64(1))
+        sizes = np.diff(np.append(groups, len(order)))
+        least, most = np.minimum.reduceat(owner[order], groups), np.maximum.reduceat(owner[order], groups)
+        often = (sizes >= OFTEN) & (least < most)
+        if often.any():
+            known[order[np.repeat(often, sizes)]] = True
+            sent = np.bitwise_or.reduceat(keys[order], groups)[often]
+            # A reference stands for plain keys too, but not the other way round.
+            both = np.append(sent, sent & ~np.uint64(1))
+            common.add(both, np.zeros(len(both), np.int64))
+            return known, np.append(sent, sent), np.append(least[often], most[often])
+    return known, keys[:0], owner[:0]
+
+
 def shared_keys(docs: DataFrame, keys_of: Callable[[str], np.ndarray]) -> DataFrame:
     """doc_id and `found`: packed unsigned 32-bit keys that another document has too.
 
     Reads doc_id and text. `keys_of` gives a text's keys as evenly spread 64-bit
     integers; the lowest bit marks those that count as references, and a key is
-    reported if any document has it as a reference. Keys are shortened on the way, so
-    a few of those reported may have no partner.
+    reported if any document has it as a reference, or if it is common. Keys are shortened
+    on the way, so a few of those reported may have no partner.
     """
     tasks = task_count(docs)
+    schema = pa.schema({"task": pa.int32(), "docs": pa.binary(), "sizes": pa.binary(), "keys": pa.binary(),
+                        "doc_id": pa.int64(), "found": pa.binary()})
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = Common()
         for rows in in_chunks(batches):
             keys = [keys_of(text or "") for _, text in rows]
             owner = np.repeat(np.array([key for key, _ in rows], np.int64), [len(k) for k in keys])
             keys = np.concatenate(keys)
+            known, more, owners = _settle_keys(keys, owner, common)
+            if known.any():
+                told, of = (keys[known] >> np.uint64(32)).astype(np.uint32) & np.uint32(0xFFFFFFFE), owner[known]
+                starts = run_starts(of)
+                yield with_columns(settled(of[starts], packed(told, starts), "found", tasks), schema)
+                keys, owner = np.append(keys[~known], more), np.append(owner[~known], owners)
             task = ((keys >> np.uint64(1)) & np.uint64(0x7FFFFFFF)) % np.uint64(tasks)
             order = np.argsort(task.astype(np.uint16 if tasks <= 65536 else np.uint32), kind="stable")
             task, owner = task[order].astype(np.int32), owner[order]
@@ -87,10 +173,12 @@ def shared_keys(docs: DataFrame, keys_of: Callable[[str], np.ndarray]) -> DataFr
             runs = run_starts(task, owner)
             sizes, starts = np.diff(np.append(runs, len(task))).astype(np.int32), run_starts(task)
             groups = np.searchsorted(runs, starts)
-            yield pa.record_batch([pa.array(task[starts]), packed(owner[runs], groups), packed(sizes, groups), packed(short, starts)],
-                                  ["task", "docs", "sizes", "keys"])
+            yield with_columns(pa.record_batch(
+                [pa.array(task[starts]), packed(owner[runs], groups), packed(sizes, groups), packed(short, starts)],
+                ["task", "docs", "sizes", "keys"]), schema)
 
     def match(table: pa.Table) -> pa.Table:
+        done, table = part_settled(table, "found")
         keys = unpacked(table["keys"], np.uint32)
         owner = np.repeat(unpacked(table["docs"], np.int64), unpacked(table["sizes"], np.int32))
         order = np.argsort(keys)
@@ -104,10 +192,10 @@ def shared_keys(docs: DataFrame, keys_of: Callable[[str], np.ndarray]) -> DataFr
             kept = kept[np.argsort(owner[kept], kind="stable")]
             keys, owner = keys[kept] & np.uint32(0xFFFFFFFE), owner[kept]
         starts = run_starts(owner)
-        return pa.table({"doc_id": owner[starts], "found": packed(keys, starts)})
+        return pa.concat_tables([done, pa.table({"doc_id": owner[starts], "found": packed(keys, starts)})])
 
     sent = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(
-        send, "task int, docs binary, sizes binary, keys binary")
+        send, "task int, docs binary, sizes binary, keys binary, doc_id long, found binary")
     found = sent.groupBy("task").applyInArrow(match, "doc_id long, found binary")
     return found.groupBy("doc_id").agg(F.collect_list("found").alias("found"))
 

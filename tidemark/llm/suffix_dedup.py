@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import texts
 from tidemark.llm.anchors import GRAM, grams, mix, sliding_least
-from tidemark.llm.repeats import (in_chunks, is_found, merged_spans, packed, packed_spans, run_starts, shared_keys,
-                                  spans_by_document, task_count, unpacked)
+from tidemark.llm.repeats import (NOBODY, in_chunks, is_found, merged_spans, packed, packed_spans, part_settled, run_starts,
+                                  settled, shared_keys, spans_by_document, task_count, unpacked, with_columns)
 
 LENGTH = 50
 # Ends each stretch; no UTF-8 text has this byte.
@@ -41,6 +41,8 @@ END = 0xFF
 AT_ONCE = 4_000_000
 # Bytes in one transform, if a single anchor does not need more: few enough to stay in a processor's cache.
 TRANSFORMED = 64_000
+# Stretches that a sending task remembers, to settle their repeats itself.
+REMEMBERED = 100_000
 
 
 def stretches(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -164,13 +166,22 @@ def repeated_spans(strings: list[bytes], owner: np.ndarray, text: np.ndarray, st
     return packed_spans(*map(np.concatenate, zip(*found)))
 
 
-def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """doc_id and `spans`: packed spans, in bytes, that begin in a smaller document too."""
+def sent_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Stretches that other documents may have too, packed by the `task` that compares them.
+
+    A stretch that the sending task has seen in a smaller document goes as a whole; that
+    span is settled (doc_id, spans), and only the least document of each stretch is sent on.
+    """
     tasks = task_count(docs)
+    schema = pa.schema({"task": pa.int32(), "docs": pa.binary(), "texts": pa.binary(), "starts": pa.binary(), "sizes": pa.binary(),
+                        "strings": pa.binary(), "doc_id": pa.int64(), "spans": pa.binary()})
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=3).compress
+        least: dict[bytes, int] = {}
         for rows in in_chunks(batches):
+            if len(least) > REMEMBERED:
+                least.clear()
             parts = []
             for key, text, found, *_ in rows:
                 raw = text.encode()
@@ -179,30 +190,45 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 checksum = zlib.crc32(raw)
                 parts += ((task, key, checksum, start, raw[start:end]) for task, start, end in zip(
                     ((keys[shared] >> np.uint64(1)) % np.uint64(tasks)).tolist(), starts[shared].tolist(), ends[shared].tolist()))
-            parts.sort(key=lambda part: part[0])
+            for _, key, _, _, string in parts:
+                if key < least.get(string, NOBODY):
+                    least[string] = key
+            gone = [(key, checksum, start, start + len(string)) for _, key, checksum, start, string in parts if key > least[string]]
+            if gone:
+                spans = packed_spans(*np.array(gone, np.int64).T)
+                yield with_columns(settled(spans["doc_id"].to_numpy(), spans["spans"].combine_chunks(), "spans", tasks), schema)
+            parts = sorted((part for part in parts if part[1] <= least[part[4]]), key=lambda part: part[0])
             if parts:
                 task, owner, text, start, strings = zip(*parts)
                 task = np.array(task, np.int32)
                 groups = run_starts(task)
                 cuts = np.append(groups, len(task)).tolist()
-                yield pa.record_batch([
+                yield with_columns(pa.record_batch([
                     pa.array(task[groups]), packed(np.array(owner, np.int64), groups), packed(np.array(text, np.uint32), groups),
                     packed(np.array(start, np.uint32), groups),
                     packed(np.array(list(map(len, strings)), np.uint32), groups),
                     pa.array([compress(b"".join(strings[a:b])) for a, b in zip(cuts, cuts[1:])], pa.binary())],
-                    ["task", "docs", "texts", "starts", "sizes", "strings"])
+                    ["task", "docs", "texts", "starts", "sizes", "strings"]), schema)
+
+    shared = shared_keys(docs, lambda text: stretches(np.frombuffer(text.encode(), np.uint8), length)[0])
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    return docs.join(shared, "doc_id").select("doc_id", "text", "found", *others).mapInArrow(
+        send, "task int, docs binary, texts binary, starts binary, sizes binary, strings binary, doc_id long, spans binary")
+
 
+def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """doc_id and `spans`: packed spans, in bytes, that begin in a smaller document too."""
     def compare(table: pa.Table) -> pa.Table:
+        done, table = part_settled(table, "spans")
+        if not len(table):
+            return done
         ends = np.cumsum(unpacked(table["sizes"], np.uint32), dtype=np.int64).tolist()
         joined = b"".join(map(zstandard.ZstdDecompressor().decompress, table["strings"].to_pylist()))
-        return repeated_spans([joined[a:b] for a, b in zip([0, *ends], ends)], unpacked(table["docs"], np.int64), unpacked(table["texts"], np.uint32),
-                              unpacked(table["starts"], np.uint32).astype(np.int64), length)
+        return pa.concat_tables([done, repeated_spans(
+            [joined[a:b] for a, b in zip([0, *ends], ends)], unpacked(table["docs"], np.int64), unpacked(table["texts"], np.uint32),
+            unpacked(table["starts"], np.uint32).astype(np.int64), length)])
 
-    shared = shared_keys(docs, lambda text: stretches(np.frombuffer(text.encode(), np.uint8), length)[0])
-    others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    sent = docs.join(shared, "doc_id").select("doc_id", "text", "found", *others).mapInArrow(
-        send, "task int, docs binary, texts binary, starts binary, sizes binary, strings binary")
-    return spans_by_document(sent.groupBy("task").applyInArrow(compare, "doc_id long, spans binary"))
+    return spans_by_document(sent_stretches(docs, length).groupBy("task").applyInArrow(compare, "doc_id long, spans binary"))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False) -> DataFrame:
