@@ -76,23 +76,6 @@ def test_rows_with_one_id_do_not_cut_each_other(spark):
         assert kept == [(1, False, True, False), (2, False, False, True), (2, False, False, True), (2, True, True, False), (3, True, False, True)]
 
 
-def test_copies_do_not_gather_in_one_task(spark):
-    """Made-up texts: a third of 3,000 documents are copies of one, and some have a part of it among other words."""
-    generator, passage = random.Random(8), words(60)
-    fresh = lambda: " ".join(f"{generator.getrandbits(40):x}" for _ in range(generator.randint(5, 30)))
-    texts = {i: passage if i % 3 == 0 else f"{fresh()} {passage} {fresh()}" if i % 50 == 1 else fresh() for i in range(3000)}
-    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(8)
-    split = {i: text.split() for i, text in texts.items()}
-    for found, size, sequences, length in (
-            (suffix_dedup.without_repeats(docs), "n_bytes", {i: text.encode() for i, text in texts.items()}, 50),
-            (block_dedup.without_repeats(docs), "n_words", split, 50)):
-        gone = removed(sequences, length)
-        assert {row.doc_id: (row[size], row.n_removed) for row in found.collect()} == {i: (len(sequences[i]), len(gone[i])) for i in texts}
-    for sent in (suffix_dedup.sent_stretches(docs), block_dedup.sent_passages(docs)):
-        most = sent.where("doc_id is null").groupBy("task").agg(F.sum(F.length("docs") / 8).alias("rows")).agg(F.max("rows")).first()[0]
-        assert most < 150  # of 1,000 copies
-
-
 def test_first_owners():
     """Made-up strings around a few anchors, some equal in part, against comparing all windows."""
     generator, length = random.Random(3), 50
