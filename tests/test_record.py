@@ -3,11 +3,12 @@
 import base64
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.record import (
-    base64_is_valid, base64_payload, decode_record, encode_line, read_record, to_base64_line,
+    base64_is_valid, base64_payload, decode_record, encode_line, read_record, read_records, to_base64_line,
 )
 
 # One event of each type with fixed ids and times, and their archive lines.
@@ -166,3 +167,12 @@ def test_column_decoder_agrees_with_parser(spark):
     got = {r.i: (None if r.r.type_code is None else (r.r.id, r.r.type_code, r.r.timestamp))
            for r in df.select("i", decode_record(F.col("b")).alias("r")).collect()}
     assert got == {i: read_record(p) for i, p in enumerate(payloads)}
+
+
+def test_batches_with_nulls_and_offsets():
+    payloads = [b"\x0a\x01a\x10\x01", None, b"\x18\x05", b"", b"\x18\x80", b"\x18\x05\x0a\x01b"]
+    rows = [("a", 1, 0), (None, None, None), ("", 0, 5), ("", 0, 0), (None, None, None), ("b", 0, 5)]
+    for low in range(len(payloads) + 1):
+        for top in range(low, len(payloads) + 1):
+            found = read_records(pa.array(payloads, pa.binary())[low:top]).to_pylist()
+            assert [tuple(row.values()) for row in found] == rows[low:top]

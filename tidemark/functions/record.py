@@ -11,20 +11,22 @@ archive each record is one line of padded standard Base64.
 
 Encoding is pure column arithmetic, so it stays inside whole-stage codegen.
 Decoding needs a loop over fields in any order (repeats, unknown fields), which
-SQL expressions cannot express, so it runs as a vectorised pandas UDF over Arrow
-batches; only the payload column crosses into Python.
+SQL expressions cannot express, so it runs over Arrow batches; only the payload
+column crosses into Python. Records written in the usual way are read together, with
+array operations; only the others are parsed one by one.
 """
 
 from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 # The decoder below runs on executors; ship its code with the UDF so workers
 # need not have this package installed.
@@ -236,24 +238,68 @@ RECORD_TYPE = T.StructType([
 ])
 
 
-@pandas_udf(RECORD_TYPE)
-def _decode_batch(payloads: pd.Series) -> pd.DataFrame:
-    ids, codes, stamps = [], [], []
-    for buf in payloads:
-        parsed = read_record(buf)
-        if parsed is None:
-            ids.append(None)
-            codes.append(None)
-            stamps.append(None)
-        else:
-            ids.append(parsed[0])
-            codes.append(parsed[1])
-            stamps.append(parsed[2])
-    return pd.DataFrame({
-        "id": pd.array(ids, dtype="string"),
-        "type_code": pd.array(codes, dtype="Int32"),
-        "timestamp": pd.array(stamps, dtype="Int64"),
-    })
+def read_usual_records(payloads: pa.Array):
+    """Reads all records at once that hold each field at most once and in order.
+
+    Returns which records are of that kind, then ids (ASCII), type codes and
+    timestamps; the values of all other records mean nothing.
+    """
+    offsets = np.frombuffer(payloads.buffers()[1], np.int32)[payloads.offset:payloads.offset + len(payloads) + 1].astype(np.int64)
+    # One byte more, so that there is something to read behind the last record.
+    data = np.append(np.frombuffer(payloads.buffers()[2] or b"", np.uint8)[:offsets[-1]], np.uint8(0))
+    at, end = offsets[:-1], offsets[1:]
+
+    def byte(places):
+        """Bytes at some places, -1 behind the end of a record."""
+        return np.where(places < end, data[np.minimum(places, len(data) - 1)].astype(np.int64), -1)
+
+    has_id, length = byte(at) == 0x0A, byte(at + 1)
+    usual = ~has_id | ((length >= 0) & (length < 0x80) & (at + 2 + length <= end))
+    length = np.where(has_id & usual, length, 0)
+    start = np.where(has_id & usual, at + 2, at)
+    at = start + length
+    beyond_ascii = np.cumsum(np.append(False, data >= 0x80))
+    usual &= beyond_ascii[at] == beyond_ascii[start]
+
+    has_code, code = byte(at) == 0x10, byte(at + 1)
+    usual &= ~has_code | ((code >= 0) & (code < 0x80))
+    at = at + 2 * has_code
+
+    more = byte(at) == 0x18
+    at, stamp = at + more, np.zeros(len(at), np.int64)
+    for shift in range(0, 63, 7):
+        part = byte(at)
+        usual &= ~more | (part >= 0)
+        stamp |= np.where(more, part & 0x7F, 0) << shift
+        at, more = at + more, more & (part >= 0x80)
+    usual &= ~more & (at == end)
+
+    length = np.where(usual, length, 0)
+    ends = np.cumsum(length)
+    letters = data[np.arange(length.sum()) + np.repeat(start - ends + length, length)]
+    ids = pa.Array.from_buffers(pa.string(), len(length), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(letters)])
+    return usual, ids, np.where(has_code, code, 0).astype(np.int32), stamp
+
+
+def read_records(payloads: pa.Array) -> pa.StructArray:
+    """What `read_record` gives for each payload; all fields are null where it gives None."""
+    if not len(payloads):
+        return pa.array([], pa.struct({"id": pa.string(), "type_code": pa.int32(), "timestamp": pa.int64()}))
+    payloads = payloads.cast(pa.binary())
+    usual, ids, codes, stamps = read_usual_records(payloads)
+    usual &= payloads.is_valid().to_numpy(zero_copy_only=False)
+    others = np.flatnonzero(~usual)
+    parsed = [read_record(payload) or (None, None, None) for payload in payloads.take(pa.array(others)).to_pylist()]
+    place = np.arange(len(payloads))
+    place[others] = len(payloads) + np.arange(len(others))
+    columns = [pa.concat_arrays([pa.array(fast, kind), pa.array([row[i] for row in parsed], kind)]).take(pa.array(place))
+               for i, (fast, kind) in enumerate([(ids, pa.string()), (codes, pa.int32()), (stamps, pa.int64())])]
+    return pa.StructArray.from_arrays(columns, ["id", "type_code", "timestamp"])
+
+
+@arrow_udf(RECORD_TYPE)
+def _decode_batch(payloads: pa.Array) -> pa.Array:
+    return read_records(payloads)
 
 
 # Spark may copy a deterministic function below a filter on its result, and then decodes every payload twice.

@@ -125,28 +125,25 @@ def store_sessions(events: DataFrame, gap_ms: int = 30 * MINUTE_MS,
                    bucket_ms: int = 5 * MINUTE_MS) -> DataFrame:
     """Activity sessions per store: a new session starts after a silence of gap_ms or more.
 
-    Built in two steps so a hot store never lands in one task: sessions are
-    first cut within (store, time bucket) groups, then the per-bucket pieces,
-    at most one or two per bucket, are joined across bucket edges per store.
+    Built in two steps so a hot store never lands in one task: messages are first
+    counted per store and time bucket, then the buckets, one row each, are joined
+    to sessions per store.
     """
     return session_rows(join_pieces(session_pieces(events, gap_ms, bucket_ms), gap_ms))
 
 
 def session_pieces(events: DataFrame, gap_ms: int, bucket_ms: int = 5 * MINUTE_MS) -> DataFrame:
-    """Sessions cut within each store and time bucket: ordering_key, first (lo) and last (hi) event ms, messages (n)."""
+    """Messages of each store and time bucket: ordering_key, first (lo) and last (hi) event ms, messages (n).
+
+    A bucket is no longer than the gap, so no session ends within one.
+    """
     rows = (events.where(F.col("ordering_key").isNotNull())
             .select("ordering_key", "message_id", "event_ms")
             .dropDuplicates(["message_id"])
-            .withColumn("bucket", F.floor(F.col("event_ms") / F.lit(bucket_ms))))
-    in_bucket = Window.partitionBy("ordering_key", "bucket").orderBy("event_ms")
-    starts = F.when(F.lag("event_ms").over(in_bucket).isNull()
-                    | (F.col("event_ms") - F.lag("event_ms").over(in_bucket) >= gap_ms), 1).otherwise(0)
-    return (rows.withColumn("_new", starts)
-            .withColumn("_piece", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy("ordering_key", "bucket", "_piece")
-            .agg(F.min("event_ms").alias("lo"), F.max("event_ms").alias("hi"),
-                 F.count(F.lit(1)).alias("n"))
-            .drop("bucket", "_piece"))
+            .withColumn("bucket", F.floor(F.col("event_ms") / F.lit(min(bucket_ms, gap_ms)))))
+    return (rows.groupBy("ordering_key", "bucket")
+            .agg(F.min("event_ms").alias("lo"), F.max("event_ms").alias("hi"), F.count(F.lit(1)).alias("n"))
+            .drop("bucket"))
 
 
 def join_pieces(pieces: DataFrame, gap_ms: int) -> DataFrame:
