@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import HOUR_MS, MINUTE_MS, as_utc, floor_ms, millis_to_timestamp, utc_date
+from tidemark.sources.tables import cut_lineage
 
 
 def distinct_estimate(value, lg_k: int) -> F.Column:
@@ -182,9 +183,10 @@ def store_mix_clusters(events: DataFrame, k: int = 4, seed: int = 7) -> DataFram
     """Clusters of stores by type mix and hour-of-day profile (k-means on Spark ML).
 
     Type shares and hour shares are on the same 0-1 scale; the hour profile is
-    weighted so its 24 coordinates count as much as the four type shares.
+    weighted so its 24 coordinates count as much as the four type shares. The
+    profiles, one row per store, are kept, because fitting reads them many times.
     """
-    profiles = store_profiles(events)
+    profiles = cut_lineage(store_profiles(events))
     type_cols = ["order_share", "sell_share", "refund_share", "unknown_share"]
     hour_cols = [f"hour_{h:02d}" for h in range(24)]
     weighted = profiles.select(
