@@ -4,11 +4,12 @@ import datetime as dt
 import os
 import shutil
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.functions.record import encode_record
+from tidemark.functions.record import encode_line, encode_record
 from tidemark.functions.times import iso_millis
 from tidemark.operators import panes
 from tidemark.operators.archive import orders_from_archive, window_type_counts
@@ -17,7 +18,7 @@ from tidemark.plans.jobs import read_latest_panes, write_pane_archive
 from tidemark.sources.messages import LOG_SCHEMA
 from tidemark.streaming import jobs
 from tidemark.streaming.once import BrokerIngest, ExactlyOnceOrders
-from tidemark.streaming.pane_files import current_panes, latest_lines
+from tidemark.streaming.pane_files import current_panes, latest_lines, read_panes, write_panes
 from tidemark.streaming.panes import read_once_archive, read_pane_archive
 from tidemark.streaming.sessions import read_store_sessions
 
@@ -334,3 +335,16 @@ def test_broker_state_is_one_offset_a_partition(spark, tmp_path):
     assert sorted(r.message_id for r in spark.read.parquet(str(tmp_path / "log")).collect()) == sorted(f"t:{p}:{o}" for o in (1, 2, 6, 9) for p in (0, 1))
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 2
     assert sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "offsets" / "batch_id=3")).collect()) == [("t", 0, 9), ("t", 1, 9)]
+
+
+def test_pane_files_take_little_more_than_half_of_their_text(spark, tmp_path):
+    ids = spark.range(3000).select(F.md5(F.col("id").cast("string").cast("binary")).alias("id"), (F.col("id") % 3).cast("int").alias("place"))
+    lines = ids.select(F.lit(0).cast("long").alias("window_ms"), "place", encode_line(F.col("id"), F.lit(1), F.lit(1_709_251_200_000)).alias("value"))
+    due = spark.createDataFrame([(0, place, "EARLY", 0, 1000 * (place + 1)) for place in range(3)],
+                                "window_ms long, place int, timing string, batch_ms long, lines long")
+    write_panes(lines, due, str(tmp_path), 0)
+    got = Counter((r.place, r.value) for r in read_panes(spark, str(tmp_path)).collect())
+    want = Counter((place, r.value) for r in lines.collect() for place in range(r.place, 3))
+    assert got == want
+    files = list(tmp_path.glob("batch_id=0/window=*/part-*"))
+    assert len(files) == 3 and sum(f.stat().st_size for f in files) < 0.65 * sum(len(value) + 1 for _, value in want.elements())
