@@ -11,6 +11,7 @@ import pytest
 
 from conftest import data_dir
 from tidemark.functions.record import read_record
+from tidemark.operators.messages import sliding_hour_counts
 from tidemark.plans import queries as q
 
 RFC = re.compile(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})")
@@ -320,3 +321,17 @@ def test_approx_distinct_per_store_within_bounds(spark, log_rows):
     for key, ids in per_store.items():
         n = len(ids)
         assert abs(got[key] - n) <= (1 if n < 20 else 0.05 * n)
+
+
+def test_sliding_counts_keep_no_set_of_ids_per_window(spark):
+    quarter = 900_000
+    rows = [("a", "ORDER", 8), ("a", "ORDER", 8), ("a", "ORDER", 10), ("a", "SELL", 9), ("b", "ORDER", 10), ("a", "ORDER", 20)]
+    events = spark.createDataFrame([(m, t, q * quarter + 5) for m, t, q in rows], "message_id string, type string, event_ms long")
+    counts = sliding_hour_counts(events)
+    want = {}
+    for message, kind, at in rows:
+        for start in range(at - 3, at + 1):
+            want.setdefault((start * quarter, kind), set()).add(message)
+    assert {(_ms(r.window_start), r.type): r.messages for r in counts.collect()} == {key: len(found) for key, found in want.items()}
+    grouped = [line for line in counts._jdf.queryExecution().executedPlan().toString().splitlines() if "Aggregate(" in line]
+    assert grouped and not any("message_id" in line.split("functions=")[0] for line in grouped)

@@ -229,13 +229,19 @@ def daily_refund_ratio(events: DataFrame) -> DataFrame:
 
 
 def sliding_hour_counts(events: DataFrame) -> DataFrame:
-    """Distinct messages per type in one-hour windows starting every 15 minutes."""
+    """Distinct messages per type in one-hour windows starting every 15 minutes.
+
+    A message's rows meet once, sorted by time, and each adds only the windows that the row
+    before it is not in. So the windows just count rows, and no task keeps a set of message ids.
+    """
     step = 15 * MINUTE_MS
-    first = floor_ms(F.col("event_ms"), step)
-    starts = F.sequence(first - 3 * step, first, F.lit(step).cast("long"))
-    exploded = events.select("message_id", "type", F.explode(starts).alias("start_ms"))
-    return (exploded.groupBy(millis_to_timestamp(F.col("start_ms")).alias("window_start"), "type")
-            .agg(F.count_distinct("message_id").alias("messages")))
+    quarters = events.select("message_id", "type", floor_ms(F.col("event_ms"), step).alias("quarter"))
+    before = F.lag("quarter").over(Window.partitionBy("message_id", "type").orderBy("quarter"))
+    added = quarters.withColumn("before", before).where("before is null or before < quarter")
+    starts = F.sequence(F.greatest(F.col("quarter") - 3 * step, F.col("before") + step), F.col("quarter"), F.lit(step).cast("long"))
+    return (added.select("message_id", "type", F.explode(starts).alias("start_ms"))
+            .groupBy(millis_to_timestamp(F.col("start_ms")).alias("window_start"), "type")
+            .agg(F.count("message_id").alias("messages")))
 
 
 def first_seen_events(events: DataFrame) -> DataFrame:
