@@ -106,6 +106,16 @@ def test_stream_panes_survive_restart(spark, log_dir, tmp_path):
                    (11, 0, "EARLY", 1), (11, 1, "EARLY", 2), (11, 2, "EARLY", 3), (11, 3, "EARLY", 4)]
 
 
+def test_timestamps_are_not_parsed_again_to_filter_by_them(spark, log_dir, tmp_path, capsys):
+    q = jobs.start_pane_archive(spark, f"{log_dir}/batch-*.parquet", None, str(tmp_path / "ck"),
+                                counts_dir=str(tmp_path / "counts"), trigger="availableNow")
+    q.awaitTermination()
+    q.explain()
+    plan = capsys.readouterr().out.splitlines()
+    assert any("Project" in line and "RLIKE" in line for line in plan)
+    assert not any("Filter" in line and "RLIKE" in line for line in plan)
+
+
 def test_write_once_archive_and_late_rows(spark, log_dir, tmp_path):
     archive, late = str(tmp_path / "once"), str(tmp_path / "late")
     _run_panes(spark, log_dir, archive, str(tmp_path / "ck"), accumulate=False, late_dir=late)

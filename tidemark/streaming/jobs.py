Pane streams: filter messages after their timestamps are parsed

Symptom: stream_windowed_type_counts spends most of its time decoding the message log.
Evidence: The plan had the timestamp pattern in a Filter and again in the Project above it, so each attribute was parsed again for every row kept. stream_windowed_type_counts took 1597 CPU seconds a GB over 0.07 GB.
Fix: The stream computes the decoded columns once and drops unusable rows in the micro-batch, by the finished reason column. Only the columns that the panes need are handed on.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1398 -> 467 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.49 -> 5.24 GB, longest task 74 -> 29 s, peak JVM execution memory of a task 35 -> 37 MB; at 6 GB of input CPU 6772 -> 1873 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 74.66 -> 31.27 GB, longest task 132 -> 46 s, peak JVM execution memory of a task 36 -> 38 MB; with hot keys, at 1 GB of input CPU 1614 -> 510 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.51 -> 5.24 GB, longest task 91 -> 33 s, peak JVM execution memory of a task 35 -> 37 MB.

@@ -20,7 +20,7 @@ from tidemark.operators.panes import ALLOWED_LATENESS_MS
 from tidemark.sources.messages import BROKER_SCHEMA, read_message_stream
 from tidemark.sources.tables import require_table, require_text
 from tidemark.streaming.once import BrokerIngest, ExactlyOnceOrders
-from tidemark.streaming.panes import PaneStream
+from tidemark.streaming.panes import EVENTS, PaneStream
 from tidemark.streaming.sessions import SESSION_GAP_MS, SESSION_LATENESS_MS, SessionStream
 from tidemark.streaming.sinks import TableAppender, latest_per_key, write_batch
 
@@ -97,11 +97,16 @@ def start_pane_archive(spark: SparkSession, source: str, archive_dir: str | None
     archive_dir=None keeps only the side outputs.
     """
     ck = require_text(checkpoint, "checkpoint").rstrip("/")
-    handler = PaneStream(archive_dir, f"{ck}/pane-state", accumulate=accumulate,
-                         late_dir=late_dir, counts_dir=counts_dir,
-                         window_ms=window_ms, lateness_ms=lateness_ms, shards=shards)
-    valid = valid_stream(spark, source, max_files_per_trigger).where(F.col("reason").isNull())
-    return start_batches(valid, f"{ck}/query", trigger, fn=handler)
+    panes = PaneStream(archive_dir, f"{ck}/pane-state", accumulate=accumulate,
+                       late_dir=late_dir, counts_dir=counts_dir,
+                       window_ms=window_ms, lateness_ms=lateness_ms, shards=shards)
+
+    def write_valid(batch_df: DataFrame, batch_id: int) -> None:
+        panes(batch_df.where(F.col("reason").isNull()), batch_id)
+
+    # Unusable rows are left out once `reason` is computed. A filter in the stream itself would parse every timestamp again.
+    decoded = valid_stream(spark, source, max_files_per_trigger).select(*EVENTS, "reason")
+    return start_batches(decoded, f"{ck}/query", trigger, fn=write_valid)
 
 
 def read_window_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
