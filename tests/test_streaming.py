@@ -17,6 +17,7 @@ from tidemark.operators.messages import valid_events
 from tidemark.plans.jobs import read_latest_panes, write_pane_archive
 from tidemark.sources.messages import LOG_SCHEMA
 from tidemark.streaming import jobs
+from tidemark.streaming import panes as stream_panes
 from tidemark.streaming.once import BrokerIngest, ExactlyOnceOrders
 from tidemark.streaming.pane_files import current_panes, latest_lines, read_panes, write_panes
 from tidemark.streaming.panes import read_once_archive, read_pane_archive
@@ -125,6 +126,29 @@ def test_write_once_archive_and_late_rows(spark, log_dir, tmp_path):
     assert [r.message_id for r in spark.read.parquet(late).collect()] == ["m-i"]
 
 
+def test_state_and_counts_follow_from_sums_of_minutes(spark, tmp_path, monkeypatch):
+    """Made-up events: one comes twice, one has no id or message id, one no publish time, and one is too late."""
+    minutes = [(0, 5), (0, 5), (50, 50), (100, 95), (101, 10), (None, 20), (102, 100)]
+    ids = ["a", "a", "b", None, "late", "unpublished", "c"]
+    rows = [(key, None if sent is None else _t(10 + sent // 60, sent % 60), "ORDER", key, 0, event * 60_000, event * 60_000,
+             _t(10 + event // 60, event % 60), None if sent is None else sent * 60_000) for key, (sent, event) in zip(ids, minutes)]
+    events = spark.createDataFrame(rows, "message_id string, publish_time timestamp, type string, id string, type_code int, "
+                                         "timestamp long, event_ms long, event_time timestamp, publish_ms long")
+    taken = []
+    monkeypatch.setattr(stream_panes, "window_state", lambda counts, *rest: taken.append(counts.columns) or panes.window_state(counts, *rest))
+    stream = stream_panes.PaneStream(None, str(tmp_path / "state"), late_dir=str(tmp_path / "late"), counts_dir=str(tmp_path / "counts"))
+    stream(events, 0)
+    stream(events.limit(0), 1)
+    assert len(taken) == 2 and all("rows" in columns and "id" not in columns for columns in taken)
+    classified = panes.classify(events)
+    late = [r.message_id for r in spark.read.parquet(str(tmp_path / "late")).collect()]
+    assert late == [r.message_id for r in classified.where("status = 'DROPPED'").collect()] == ["late"]
+    counts = {(r.window_start, r.type, r.rows) for r in jobs.read_window_counts(spark, str(tmp_path / "counts")).collect()}
+    assert counts == {(r.window_start, r.type, r["count"]) for r in classified.where("status <> 'DROPPED'").groupBy(
+        F.timestamp_millis("window_ms").alias("window_start"), "type").count().collect()}
+    assert sum(rows for _, _, rows in counts) == 5
+
+
 def test_stream_job_appends_orders_once_and_needs_table(spark, log_dir, tmp_path):
     name = f"orders_{uuid.uuid4().hex[:6]}"
     with pytest.raises(ValueError):
