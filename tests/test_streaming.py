@@ -382,3 +382,19 @@ def test_pane_files_take_little_more_than_half_of_their_text(spark, tmp_path):
     assert got == want
     files = list(tmp_path.glob("batch_id=0/window=*/part-*"))
     assert len(files) == 3 and sum(f.stat().st_size for f in files) < 0.65 * sum(len(value) + 1 for _, value in want.elements())
+
+
+def test_a_whole_archive_is_read_without_naming_its_files(spark, tmp_path):
+    """Made-up lines: window 0 fits one file a pane, window 1 is split."""
+    rows = [(window, place, f"{window}-{place}-{i}") for window, many in ((0, 3), (3_600_000, 60_000)) for place in (1, 2) for i in range(many * (3 - place))]
+    lines = spark.createDataFrame(rows, "window_ms long, place int, value string")
+    due = lines.groupBy("window_ms", "place").agg(F.count("value").alias("lines")).select(
+        "window_ms", "place", F.lit("EARLY").alias("timing"), F.lit(0).cast("long").alias("batch_ms"), "lines")
+    write_panes(lines, due, str(tmp_path), 0, repeat=False)
+    assert len(list(tmp_path.glob("batch_id=0/window=*/part-*"))) == 2 + 2 * 3
+    read = read_panes(spark, str(tmp_path), repeat=False)
+    assert "part-" not in read._jdf.queryExecution().optimizedPlan().toString()
+    assert Counter((r.window_ms, r.place, r.value) for r in read.collect()) == Counter(rows)
+    latest = latest_lines(spark, str(tmp_path))
+    assert "part-" in latest._jdf.queryExecution().optimizedPlan().toString()
+    assert latest.count() == 3 + 60_000
